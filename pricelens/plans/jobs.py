@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import cleaning, reports, segmentation
-from pricelens.sources import extracts, tables
+from pricelens.operators import cleaning, elasticity, reports, segmentation
+from pricelens.session import fresh_work_path, reliable_checkpoint
+from pricelens.sources import extracts, sinks, tables
 
 
 # ---------------------------------------------------------------- ingest, clean
@@ -98,3 +99,74 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.approx_robust_scale(rfm_segments(spark, data_dir))
+
+
+# ---------------------------------------------------------------- elasticity
+
+
+def top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 15 SKUs by revenue per customer and item category (SUPERMARKET, RETAIL)."""
+    return elasticity.top_skus(prepare_sales(spark, data_dir))
+
+
+def _top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = prepare_sales(spark, data_dir)
+    return elasticity.daily_demand(sales, elasticity.top_skus(sales))
+
+
+def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand per price of the top SKUs."""
+    return _top_daily(spark, data_dir)
+
+
+def log_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-SKU daily rows fit for log-log regression."""
+    return elasticity.log_demand(_top_daily(spark, data_dir))
+
+
+def own_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own-price elasticity of each top SKU per customer category."""
+    return elasticity.own_price_elasticity(log_demand(spark, data_dir))
+
+
+def own_elasticity_all_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own-price elasticity of every SKU in every customer category."""
+    sales = prepare_sales(spark, data_dir)
+    return elasticity.own_price_elasticity(elasticity.log_demand(elasticity.daily_demand(sales)))
+
+
+def sku_pair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return elasticity.sku_pair_observations(log_demand(spark, data_dir))
+
+
+def cross_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return elasticity.cross_price_elasticity(log_demand(spark, data_dir))
+
+
+def significant_cross_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    logged = log_demand(spark, data_dir)
+    return elasticity.significant_cross_effects(elasticity.cross_price_elasticity(logged), logged)
+
+
+def _elasticity_parts(spark: SparkSession, data_dir: str):
+    # Stored once in the shared folder: every later branch reads these tables
+    # instead of re-planning the cleaning lineage.
+    sales = reliable_checkpoint(prepare_sales(spark, data_dir))
+    logged = reliable_checkpoint(elasticity.log_demand(elasticity.daily_demand(sales, elasticity.top_skus(sales))))
+    own = elasticity.own_price_elasticity(logged)
+    significant = elasticity.significant_cross_effects(elasticity.cross_price_elasticity(logged), logged)
+    latest = elasticity.latest_transactions(sales, elasticity.skus_of_interest(own, significant))
+    return own, significant, latest
+
+
+def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest price and quantity of every estimated SKU per customer category."""
+    _, _, latest = _elasticity_parts(spark, data_dir)
+    return latest
+
+
+def elasticity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole elasticity stage, written to the shared folder and read back."""
+    own, significant, latest = _elasticity_parts(spark, data_dir)
+    table = elasticity.combine_elasticities(own, significant, latest)
+    return sinks.write_and_read(table, fresh_work_path(spark, "elasticity_table"))

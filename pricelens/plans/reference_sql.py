@@ -19,6 +19,12 @@ DEPENDS_ON = {
     "quarantine_bad_lines": [],
     "prepare_sales": ["ingest_sales_files"],
     "rfm_segments": ["prepare_sales"],
+    "top_skus": ["prepare_sales"],
+    "daily_demand": ["top_skus"],
+    "log_demand": ["daily_demand"],
+    "own_price_elasticity": ["log_demand"],
+    "own_elasticity_all_skus": ["prepare_sales"],
+    "sku_pair_observations": ["log_demand"],
 }
 
 

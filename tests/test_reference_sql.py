@@ -16,3 +16,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     got = rows_of_spark(df, columns)
     want = rows_of_duck(duck(sf001), reference_sql.statement(name), columns)
     assert_same_rows(got, want, rel=TOLERANCE.get(name, 1e-9))
+
+
+def test_every_reference_statement_has_its_dependencies():
+    for name in reference_sql.available():
+        assert name in reference_sql.DEPENDS_ON, name
