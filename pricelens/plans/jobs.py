@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import cleaning, elasticity, reports, segmentation
+from pricelens.operators import cleaning, elasticity, feed, pricing, reports, segmentation
 from pricelens.session import fresh_work_path, reliable_checkpoint
 from pricelens.sources import extracts, sinks, tables
 
@@ -170,3 +170,111 @@ def elasticity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     own, significant, latest = _elasticity_parts(spark, data_dir)
     table = elasticity.combine_elasticities(own, significant, latest)
     return sinks.write_and_read(table, fresh_work_path(spark, "elasticity_table"))
+
+
+# ---------------------------------------------------------------- elasticity file
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.elasticity_feed(spark, data_dir)
+
+
+def split_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.split_elasticities(_feed(spark, data_dir))
+
+
+def own_elasticity_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.own_elasticity_classes(_feed(spark, data_dir))
+
+
+def cross_elasticity_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.cross_elasticity_classes(_feed(spark, data_dir))
+
+
+def elasticity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.elasticity_histogram(_feed(spark, data_dir))
+
+
+def elasticity_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.elasticity_density(_feed(spark, data_dir))
+
+
+def cross_elasticity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.cross_elasticity_matrix(_feed(spark, data_dir))
+
+
+def elasticity_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.elasticity_feed_audit(_feed(spark, data_dir))
+
+
+def sku_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.sku_baseline(_feed(spark, data_dir))
+
+
+def cross_effect_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _feed(spark, data_dir)
+    return feed.cross_effect_edges(f, feed.sku_baseline(f))
+
+
+def select_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.select_products(_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- pricing
+
+
+def _planning_inputs(spark: SparkSession, data_dir: str, by_customer_category: bool = False):
+    f = reliable_checkpoint(_feed(spark, data_dir))
+    base = reliable_checkpoint(feed.sku_baseline(f, by_customer_category))
+    edges = reliable_checkpoint(feed.cross_effect_edges(f, base, by_customer_category))
+    return base, edges
+
+
+def project_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected demand of every planned SKU when all prices rise by 10%."""
+    base, edges = _planning_inputs(spark, data_dir)
+    return pricing.project_demand(base, edges, pricing.uniform_multipliers(base, 1.1))
+
+
+def check_price_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of a deterministic stand-in plan against every scenario's rules."""
+    base, _ = _planning_inputs(spark, data_dir)
+    scenarios = tables.price_scenarios(spark, data_dir)
+    return pricing.check_price_rules(pricing.stand_in_multipliers(base, scenarios), scenarios)
+
+
+def _baseline_scenario(spark: SparkSession, data_dir: str, scenario_id: str = "baseline") -> DataFrame:
+    return tables.price_scenarios(spark, data_dir).where(F.col("scenario_id") == scenario_id)
+
+
+def optimize_prices_own_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact best multipliers per item category with cross effects ignored."""
+    base, _ = _planning_inputs(spark, data_dir)
+    out = pricing.optimize_own_only(base, _baseline_scenario(spark, data_dir))
+    return out.select("sku", "item_category", F.col("m").alias("multiplier"), "revenue", "category_revenue")
+
+
+def _sweep(spark: SparkSession, data_dir: str, scenarios: DataFrame, by_customer_category: bool = False) -> DataFrame:
+    base, edges = _planning_inputs(spark, data_dir, by_customer_category)
+    keys = ["customer_category"] if by_customer_category else []
+    chosen = reliable_checkpoint(pricing.optimize_prices(base, edges, scenarios, keys))
+    pricing.log_search(chosen)
+    return pricing.price_plan(base, edges, chosen, by_customer_category)
+
+
+def recommend_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price plan under the baseline scenario, written to the shared folder and read back."""
+    plan = _sweep(spark, data_dir, _baseline_scenario(spark, data_dir)).drop("scenario_id")
+    return sinks.write_and_read(plan, fresh_work_path(spark, "price_plan"))
+
+
+def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price plan per valid scenario, all searched in one job."""
+    scenarios = tables.price_scenarios(spark, data_dir)
+    pricing.log_rejected_scenarios(scenarios)
+    return _sweep(spark, data_dir, scenarios)
+
+
+def recommend_prices_by_customer_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan = _sweep(spark, data_dir, _baseline_scenario(spark, data_dir), by_customer_category=True)
+    return plan.drop("scenario_id")
