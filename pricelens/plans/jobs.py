@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import cleaning, elasticity, feed, pricing, reports, segmentation
+from pricelens.operators import cleaning, elasticity, feed, plan_reports, pricing, reports, segmentation
 from pricelens.session import fresh_work_path, reliable_checkpoint
 from pricelens.sources import extracts, sinks, tables
 
@@ -278,3 +278,43 @@ def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_prices_by_customer_category(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _sweep(spark, data_dir, _baseline_scenario(spark, data_dir), by_customer_category=True)
     return plan.drop("scenario_id")
+
+
+# ---------------------------------------------------------------- plan reports
+
+
+def revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_reports.revenue_impact(recommend_prices(spark, data_dir))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan = reliable_checkpoint(recommend_prices_by_customer_category(spark, data_dir))
+    return plan_reports.revenue_by_category(plan)
+
+
+def top_bottom_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_reports.top_bottom_movers(recommend_prices(spark, data_dir), k=20)
+
+
+def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_reports.revenue_ranking(recommend_prices(spark, data_dir))
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_reports.price_change_impact(recommend_prices(spark, data_dir))
+
+
+def price_change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_reports.price_change_histogram(recommend_prices(spark, data_dir))
+
+
+def _stored_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.write_and_read(scenario_sweep(spark, data_dir), fresh_work_path(spark, "scenario_sweep"))
+
+
+def compare_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_reports.compare_scenarios(_stored_sweep(spark, data_dir))
+
+
+def scenario_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_reports.scenario_revenue_summary(tables.price_scenarios(spark, data_dir), _stored_sweep(spark, data_dir))
