@@ -9,13 +9,17 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import cleaning, elasticity, feed, plan_reports, pricing, reports, segmentation
+from pricelens.operators import clustering, cleaning, elasticity, feed, plan_reports, pricing, reports, segmentation
 from pricelens.session import fresh_work_path, reliable_checkpoint
 from pricelens.sources import extracts, sinks, tables
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- ingest, clean
 
@@ -318,3 +322,69 @@ def compare_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_reports.scenario_revenue_summary(tables.price_scenarios(spark, data_dir), _stored_sweep(spark, data_dir))
+
+
+# ---------------------------------------------------------------- clustering
+
+
+def _segments_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reliable_checkpoint(rfm_segments(spark, data_dir))
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k = 3 k-means labels on the robust-scaled customer features."""
+    scaled = reliable_checkpoint(segmentation.robust_scale(_segments_input(spark, data_dir)))
+    return clustering.kmeans(scaled, segmentation.SCALED_FEATURES, 3)
+
+
+def dominant_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.dominant_cluster(reliable_checkpoint(kmeans_clusters(spark, data_dir)))
+
+
+def _segmentation(spark: SparkSession, data_dir: str):
+    return segmentation.segment_customers(_segments_input(spark, data_dir))
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole segmentation stage, written to the shared folder and read back.
+
+    The silhouette of each clustering stage is logged (estimated from a
+    bounded per-cluster sample, exact for small clusters).
+    """
+    table, scaled, first, second = _segmentation(spark, data_dir)
+    for stage, labels, pts in _silhouette_inputs(scaled, first, second):
+        row = clustering.approx_silhouette(pts, labels, segmentation.SCALED_FEATURES, stage).first()
+        log.info("segmentation %s clustering: silhouette %.4f over %d customers", stage, row["silhouette"], row["n_points"])
+    return sinks.write_and_read(table, fresh_work_path(spark, "segments"))
+
+
+def _silhouette_inputs(scaled: DataFrame, first: DataFrame, second: DataFrame | None):
+    yield "first", first, scaled
+    if second is not None and second.select("cluster_id").distinct().count() > 1:
+        yield "second", second, scaled.join(second.select("customer_id"), "customer_id")
+
+
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = reliable_checkpoint(_segmentation(spark, data_dir)[0])
+    return table.groupBy("cluster_id", "cluster_name").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = reliable_checkpoint(_segmentation(spark, data_dir)[0])
+    return segmentation.profiles(table, "cluster_name")
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean silhouette of each clustering stage of the segmentation."""
+    _, scaled, first, second = _segmentation(spark, data_dir)
+    parts = [clustering.silhouette(pts, labels, segmentation.SCALED_FEATURES, stage) for stage, labels, pts in _silhouette_inputs(scaled, first, second)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated mean silhouette of the first-stage clustering."""
+    _, scaled, first, _ = _segmentation(spark, data_dir)
+    return clustering.approx_silhouette(scaled, first, segmentation.SCALED_FEATURES, "first")
