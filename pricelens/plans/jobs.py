@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import clustering, cleaning, elasticity, feed, plan_reports, pricing, reports, segmentation
-from pricelens.session import fresh_work_path, reliable_checkpoint
+from pricelens.plans import batch, incremental
+from pricelens.session import fresh_work_path, reliable_checkpoint, work_path
 from pricelens.sources import extracts, sinks, tables
 
 log = logging.getLogger(__name__)
@@ -388,3 +389,47 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated mean silhouette of the first-stage clustering."""
     _, scaled, first, _ = _segmentation(spark, data_dir)
     return clustering.approx_silhouette(scaled, first, segmentation.SCALED_FEATURES, "first")
+
+
+# ---------------------------------------------------------------- stored tables and runs
+
+
+def write_table(spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Write the cleaned sales table as headed CSV (or Parquet) and return it read back.
+
+    The target folder is replaced. The written copy is compared with the
+    source (both directions of a multiset difference) before it is returned.
+    """
+    target = target or fresh_work_path(spark, "sales_table")
+    sales = reliable_checkpoint(prepare_sales(spark, data_dir))
+    sinks.write_table(sales, target, fmt)
+    back = sinks.read_back(spark, target, cleaning.SALES_SCHEMA, fmt)
+    sinks.check_round_trip(sales, back)
+    return back
+
+
+def incremental_sales_load(spark: SparkSession, data_dir: str, state_dir: str | None = None, loads: int = 4) -> DataFrame:
+    """Load the delivered files in about ``loads`` runs, each file once, and return the line table.
+
+    A further run after everything is loaded finds nothing to do.
+    """
+    state_dir = state_dir or fresh_work_path(spark, "line_loads")
+    raw = tables.txn_lines(spark, data_dir)
+    per_load = incremental.files_per_load_for(spark, raw, loads)
+    incremental.load_all_files(spark, raw, state_dir, per_load)
+    incremental.load_all_files(spark, raw, state_dir, per_load)
+    return incremental.loaded_lines(spark, state_dir)
+
+
+def upsert_sales_table(spark: SparkSession, data_dir: str, state_dir: str | None = None, loads: int = 4) -> DataFrame:
+    """Build the sales table from the first load and merge each later load into it in place."""
+    state_dir = state_dir or fresh_work_path(spark, "sales_upsert")
+    raw = tables.txn_lines(spark, data_dir)
+    overrides = tables.sku_overrides(spark, data_dir)
+    incremental.upsert_all(spark, raw, overrides, state_dir, incremental.files_per_load_for(spark, raw, loads))
+    return incremental.read_sales(spark, state_dir)
+
+
+def full_batch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cleaning, segmentation, elasticity and pricing in order; one status row per stage."""
+    return batch.run_batch(spark, data_dir, output_dir or work_path(spark, "batch_run"))

@@ -51,3 +51,11 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     schema = df.schema
     write_table(df, path, fmt)
     return read_back(df.sparkSession, path, schema, fmt)
+
+
+def check_round_trip(source: DataFrame, stored: DataFrame) -> None:
+    """Raise unless the stored copy equals the source as a multiset of rows."""
+    missing = source.exceptAll(stored).limit(1).count()
+    extra = stored.exceptAll(source).limit(1).count()
+    if missing or extra:
+        raise ValueError("written table differs from its source")
