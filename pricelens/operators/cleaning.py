@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions import rules
-from pricelens.functions.ordering import dense_codes
+from pricelens.functions.ordering import cent_codes
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ def surrogate_base(codes: DataFrame) -> Column:
 def surrogate_code_map(lines: DataFrame) -> DataFrame:
     """(unit_price, code) for every distinct unit price of lines without a SKU."""
     prices = lines.where(F.col("sku").isNull()).select("unit_price")
-    return dense_codes(prices, "unit_price", surrogate_base(lines), "_code")
+    return cent_codes(prices, "unit_price", surrogate_base(lines), "_code")
 
 
 def assign_surrogate_codes(rows: DataFrame, code_map: DataFrame) -> DataFrame:

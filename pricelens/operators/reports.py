@@ -37,24 +37,36 @@ def dataset_overview(sales: DataFrame, approximate: bool = False, rsd: float = 0
 def summary_metrics(sales: DataFrame, metrics=SUMMARY_METRICS, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Min, max, mean and median of each metric column, as doubles.
 
-    The exact median uses a distributed sort; the approximate one a quantile
-    sketch whose rank error is at most n / ``accuracy``.
+    The exact median comes from a sketch-bracketed counting pass (see
+    ``exact_quantiles``); the approximate one from a quantile sketch whose rank
+    error is at most n / ``accuracy``.
     """
-    parts = []
+    aggs = []
     for name in metrics:
         x = F.col(name).cast("double")
-        basic = sales.agg(
-            F.min(x).alias("min_value"), F.max(x).alias("max_value"), F.avg(x).alias("mean_value")
-        )
+        aggs += [F.min(x).alias(f"{name}__min"), F.max(x).alias(f"{name}__max"), F.avg(x).alias(f"{name}__mean")]
         if approximate:
-            med = sales.agg(F.percentile_approx(x, 0.5, accuracy).alias("median_value"))
-        else:
-            med = exact_quantiles(sales, name, [0.5]).select(F.col("q0").alias("median_value"))
-        parts.append(basic.crossJoin(med).select(F.lit(name).alias("metric"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            aggs.append(F.percentile_approx(x, 0.5, accuracy).alias(f"{name}__median"))
+    wide = sales.agg(*aggs)
+    if not approximate:
+        med = exact_quantiles(sales, list(metrics), [0.5])
+        wide = wide.select("*", *[F.lit(med[(name, 0.5)]).cast("double").alias(f"{name}__median") for name in metrics])
+    return wide.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("metric"),
+                        F.col(f"{name}__min").alias("min_value"),
+                        F.col(f"{name}__max").alias("max_value"),
+                        F.col(f"{name}__mean").alias("mean_value"),
+                        F.col(f"{name}__median").cast("double").alias("median_value"),
+                    )
+                    for name in metrics
+                ]
+            )
+        ).alias("m")
+    ).select("m.*")
 
 
 def customer_categories(sales: DataFrame) -> DataFrame:

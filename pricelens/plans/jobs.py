@@ -40,8 +40,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sales table at its grain."""
-    return cleaning.prepare_sales(_lines(spark, data_dir), tables.sku_overrides(spark, data_dir))
+    """Cleaned sales table at its grain, stored once in the shared folder.
+
+    Jobs built on the cleaned table read the stored copy instead of re-running
+    ingestion for every branch of their plan.
+    """
+    return reliable_checkpoint(cleaning.prepare_sales(_lines(spark, data_dir), tables.sku_overrides(spark, data_dir)))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend, scores and rule segment per customer."""
-    return segmentation.rfm_segments(prepare_sales(spark, data_dir))
+    return reliable_checkpoint(segmentation.rfm_segments(prepare_sales(spark, data_dir)))
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +129,8 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-SKU daily rows fit for log-log regression."""
-    return elasticity.log_demand(_top_daily(spark, data_dir))
+    """Top-SKU daily rows fit for log-log regression, stored in the shared folder."""
+    return reliable_checkpoint(elasticity.log_demand(_top_daily(spark, data_dir)))
 
 
 def own_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +160,7 @@ def significant_cross_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _elasticity_parts(spark: SparkSession, data_dir: str):
     # Stored once in the shared folder: every later branch reads these tables
     # instead of re-planning the cleaning lineage.
-    sales = reliable_checkpoint(prepare_sales(spark, data_dir))
+    sales = prepare_sales(spark, data_dir)
     logged = reliable_checkpoint(elasticity.log_demand(elasticity.daily_demand(sales, elasticity.top_skus(sales))))
     own = elasticity.own_price_elasticity(logged)
     significant = elasticity.significant_cross_effects(elasticity.cross_price_elasticity(logged), logged)
@@ -329,7 +333,7 @@ def scenario_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segments_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reliable_checkpoint(rfm_segments(spark, data_dir))
+    return rfm_segments(spark, data_dir)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,7 +405,7 @@ def write_table(spark: SparkSession, data_dir: str, target: str | None = None, f
     source (both directions of a multiset difference) before it is returned.
     """
     target = target or fresh_work_path(spark, "sales_table")
-    sales = reliable_checkpoint(prepare_sales(spark, data_dir))
+    sales = prepare_sales(spark, data_dir)
     sinks.write_table(sales, target, fmt)
     back = sinks.read_back(spark, target, cleaning.SALES_SCHEMA, fmt)
     sinks.check_round_trip(sales, back)
