@@ -86,23 +86,31 @@ def read_extract_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
 
 
 def parsed_date(text: Column) -> Column:
-    """The calendar date of text written exactly yyyy-MM-dd, else null."""
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    """The calendar date of text written exactly yyyy-MM-dd, else null.
+
+    The strict cast rejects impossible days such as 2023-02-30.
+    """
+    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
+
+
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def parsed_sku(text: Column) -> Column:
     """An inventory code written as a number with an integral value, else null."""
-    as_double = F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
-    integral = as_double.isNotNull() & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.2e18))
-    return F.when(integral, as_double.cast("long"))
+    num = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+    return F.when(num == F.floor(num), num.try_cast("long"))
+
+
+def _reason(date_value: Column, code_text: Column, code_value: Column) -> Column:
+    return F.when(date_value.isNull(), F.lit(REASON_BAD_DATE)).when(
+        code_text.isNotNull() & code_value.isNull(), F.lit(REASON_BAD_SKU)
+    )
 
 
 def reject_reason(raw: DataFrame) -> Column:
     """Why a raw line is rejected, or null for a good line. A bad date wins."""
-    date_ok = parsed_date(F.col("txn_date")).isNotNull()
-    code = F.col("inventory_code")
-    sku_ok = code.isNull() | parsed_sku(code).isNotNull()
-    return F.when(~date_ok, F.lit(REASON_BAD_DATE)).when(~sku_ok, F.lit(REASON_BAD_SKU))
+    return _reason(parsed_date(F.col("txn_date")), F.col("inventory_code"), parsed_sku(F.col("inventory_code")))
 
 
 def with_reject_reason(raw: DataFrame) -> DataFrame:
@@ -115,10 +123,13 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
-    """Good raw lines parsed to the typed line schema (repeats still present)."""
-    good = with_reject_reason(raw).where(F.col("reason").isNull())
+    """Good raw lines parsed to the typed line schema (repeats still present).
+
+    Each field is parsed once in a projection; the good-line filter then reads
+    the parsed columns.
+    """
     qty = F.col("qty")
-    return good.select(
+    parsed = raw.select(
         parsed_date(F.col("txn_date")).alias("txn_date"),
         F.col("order_no").alias("order_id"),
         F.col("customer_code").alias("customer_id"),
@@ -130,7 +141,10 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         F.col("amount").cast(T.DecimalType(18, 2)).alias("amount"),
         F.col("source_file"),
         F.col("loaded_at"),
+        F.col("inventory_code").isNotNull().alias("_has_code"),
     )
+    good = parsed.where(F.col("txn_date").isNotNull() & (~F.col("_has_code") | F.col("sku").isNotNull()))
+    return good.drop("_has_code")
 
 
 def first_delivered_copy(lines: DataFrame) -> DataFrame:

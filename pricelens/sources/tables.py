@@ -69,8 +69,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A file written as one row group is read by one task; a round-robin
+    repartition lets parsing and partial aggregation use every core. Large
+    inputs arrive in many splits and are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def txn_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "txn_lines")
+    return spread_scan(read_table(spark, folder, "txn_lines"))
 
 
 def elasticity_feed(spark: SparkSession, folder: str) -> DataFrame:
