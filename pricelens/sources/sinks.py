@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make text survive a round trip unchanged: quotes doubled,
@@ -37,12 +38,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         raise ValueError(f"unsupported format {fmt!r}")
 
 
+# Quoted empty fields are read as this marker and turned back into '' so that
+# they stay distinct from nulls (unquoted empty fields).
+_EMPTY_MARK = "\u0001"
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with its declared schema."""
     if fmt == "csv":
         read_opts = dict(CSV_OPTIONS)
-        read_opts["emptyValue"] = ""
-        return spark.read.options(**read_opts).schema(schema).csv(path)
+        read_opts["emptyValue"] = _EMPTY_MARK
+        df = spark.read.options(**read_opts).schema(schema).csv(path)
+        cols = [
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+        return df.select(*cols)
     return spark.read.schema(schema).parquet(path)
 
 
