@@ -25,6 +25,28 @@ DEPENDS_ON = {
     "own_price_elasticity": ["log_demand"],
     "own_elasticity_all_skus": ["prepare_sales"],
     "sku_pair_observations": ["log_demand"],
+    "customer_categories": ["prepare_sales"],
+    "dataset_overview": ["prepare_sales"],
+    "null_audit": ["prepare_sales"],
+    "sku_description_conflicts": ["ingest_sales_files"],
+    "segment_sizes": ["rfm_segments"],
+    "rfm_score_distribution": ["rfm_segments"],
+    "rfm_heatmap": ["rfm_segments"],
+    "segment_profiles": ["rfm_segments"],
+    "summary_metrics": ["prepare_sales"],
+    "robust_scale": ["rfm_segments"],
+    "split_elasticities": [],
+    "own_elasticity_class": [],
+    "cross_elasticity_class": [],
+    "sku_baseline": [],
+    "cross_effect_edges": ["sku_baseline"],
+    "select_products": [],
+    "project_demand": ["cross_effect_edges"],
+    "check_price_rules": ["sku_baseline"],
+    "elasticity_feed_audit": [],
+    "elasticity_histogram": [],
+    "cross_elasticity_matrix": [],
+    "elasticity_density": [],
 }
 
 
