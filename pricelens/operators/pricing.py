@@ -572,3 +572,19 @@ def log_rejected_scenarios(scenarios: DataFrame) -> list[str]:
     for sid in bad:
         log.warning("scenario %s rejected: lower_change is above upper_change", sid)
     return bad
+
+
+def search_report(chosen: DataFrame) -> DataFrame:
+    """One row per (scenario, block): SKUs, starts tried, method and the unfloored objective reached."""
+    return chosen.groupBy("scenario_id", "block_key").agg(
+        F.count(F.lit(1)).alias("n_skus"),
+        F.first("n_starts").cast("int").alias("n_starts"),
+        F.first("objective").alias("objective"),
+    ).select(
+        "scenario_id",
+        F.regexp_replace(F.col("block_key"), "\u0001", " / ").alias("block"),
+        "n_skus",
+        "n_starts",
+        F.lit(SEARCH_METHOD).alias("method"),
+        "objective",
+    )

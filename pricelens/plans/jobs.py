@@ -437,3 +437,10 @@ def upsert_sales_table(spark: SparkSession, data_dir: str, state_dir: str | None
 def full_batch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cleaning, segmentation, elasticity and pricing in order; one status row per stage."""
     return batch.run_batch(spark, data_dir, output_dir or work_path(spark, "batch_run"))
+
+
+def price_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid scenario and block of linked item categories: SKUs searched, starts, method and objective reached."""
+    base, edges = _planning_inputs(spark, data_dir)
+    chosen = pricing.optimize_prices(base, edges, tables.price_scenarios(spark, data_dir))
+    return pricing.search_report(chosen)

@@ -79,3 +79,23 @@ def test_upsert_equals_full_rebuild(spark, sf0001):
     ).first()
     assert stats["unmatched"] == 0 and stats["damount"] == 0 and stats["dq"] < 1e-9
     assert got.count() == want.count()
+
+
+def test_extract_csv_reader_uses_the_declared_schema(spark):
+    # A made-up extract in ISO-8859-1 with a quoted comma, an empty code and junk.
+    path = os.path.join(fresh_dir(), "sales_2024-01-02.csv")
+    text = (
+        "Transaction Date,Sales Order No.,Customer Code,Customer Name,Customer Category Desc,Inventory Code,"
+        "Inventory Desc,Qty,Total Base Amt,source_file,loaded_at\n"
+        '2024-01-01,SO-1,CU1,"Café, Ltd",RETAIL,1517.0,FRESH WINGS,2,10.50,f.csv,2024-01-02 03:00:00\n'
+        "2024-01-01,SO-2,CU2,NA,,,,1,3.00,f.csv,2024-01-02 03:00:00\n"
+        "2024-02-30,SO-3,CU3,X,SCHOOL,TBC,Y,1,1.00,f.csv,2024-01-02 03:00:00\n"
+    )
+    with open(path, "w", encoding="iso-8859-1") as fh:
+        fh.write(text)
+    raw = extracts.read_extract_csv(spark, path)
+    assert raw.schema == extracts.RAW_LINE_SCHEMA
+    rows = {r["order_no"]: r for r in raw.collect()}
+    assert rows["SO-1"]["customer_name"] == "Café, Ltd" and rows["SO-1"]["amount"] == Decimal("10.50")
+    assert rows["SO-2"]["customer_name"] == "NA" and rows["SO-2"]["inventory_code"] is None
+    assert {r["order_no"] for r in extracts.quarantine(raw).collect()} == {"SO-3"}
