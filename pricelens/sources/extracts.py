@@ -162,9 +162,15 @@ def first_delivered_copy(lines: DataFrame) -> DataFrame:
     )
 
 
+# Every later grouping of lines (repeats, the sales grain, orders) contains these
+# columns, so hashing lines on them once serves all of those aggregations
+# without another exchange; one order is small, so no key is hot.
+LINE_PARTITION_KEYS = ["txn_date", "order_id", "customer_id"]
+
+
 def ingest_lines(raw: DataFrame) -> DataFrame:
-    """Typed, de-duplicated line table from raw delivered lines."""
-    return first_delivered_copy(typed_lines(raw))
+    """Typed, de-duplicated line table from raw delivered lines, hashed on (date, order, customer)."""
+    return first_delivered_copy(typed_lines(raw).repartition(*LINE_PARTITION_KEYS))
 
 
 def ingest_counts(raw: DataFrame) -> DataFrame:
