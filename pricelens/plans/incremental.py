@@ -3,7 +3,7 @@
 State lives in a folder on shared storage:
 
 * ``ledger/``     one row per loaded file with its load id: the commit record.
-* ``lines/load_id=N/``       typed lines first accepted by load N.
+* ``lines/load_id=N/txn_month=M/``  typed lines first accepted by load N.
 * ``quarantine/load_id=N/``  rejected rows of load N, with the reason.
 * ``sales/year=Y/month=M/``  the cleaned sales table (upsert only).
 
@@ -64,7 +64,9 @@ def committed_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     """Typed lines of every committed load."""
     path = f"{state_dir}/lines"
     if not _exists(spark, path):
-        schema = T.StructType([*extracts.LINE_SCHEMA.fields, T.StructField("load_id", T.LongType())])
+        schema = T.StructType(
+            [*extracts.LINE_SCHEMA.fields, T.StructField("load_id", T.LongType()), T.StructField("txn_month", T.StringType())]
+        )
         return spark.createDataFrame([], schema)
     lines = spark.read.parquet(path)
     loads = read_ledger(spark, state_dir).select("load_id").distinct()
@@ -109,13 +111,18 @@ def load_next_files(spark: SparkSession, raw: DataFrame, state_dir: str, max_fil
     rejected = extracts.quarantine(batch_raw)
     rejected.write.mode("overwrite").parquet(f"{state_dir}/quarantine/load_id={load_id}")
 
-    fresh = extracts.ingest_lines(batch_raw)
-    earlier = committed_lines(spark, state_dir).drop("load_id")
-    if earlier.columns:
-        # Only lines of the same dates can repeat; the date equality prunes the comparison.
-        earlier = earlier.join(fresh.select("txn_date").distinct(), "txn_date", "left_semi")
-        fresh = _null_safe_anti_join(fresh, earlier, extracts.CONTENT_COLUMNS)
-    fresh.write.mode("overwrite").parquet(f"{state_dir}/lines/load_id={load_id}")
+    fresh = extracts.ingest_lines(batch_raw).withColumn("txn_month", F.date_format("txn_date", "yyyy-MM")).persist()
+    # Only lines of the same month can repeat: stored lines are partitioned by
+    # month, so the comparison reads just the months this load touches.
+    months = [r[0] for r in fresh.select("txn_month").distinct().collect()]
+    earlier = committed_lines(spark, state_dir)
+    if "txn_month" in earlier.columns and months:
+        earlier = earlier.where(F.col("txn_month").isin(months)).select(*extracts.CONTENT_COLUMNS)
+        new_lines = _null_safe_anti_join(fresh, earlier, extracts.CONTENT_COLUMNS)
+    else:
+        new_lines = fresh
+    new_lines.write.mode("overwrite").partitionBy("txn_month").parquet(f"{state_dir}/lines/load_id={load_id}")
+    fresh.unpersist()
 
     stored = spark.read.parquet(f"{state_dir}/lines/load_id={load_id}")
     report = LoadReport(
@@ -154,6 +161,10 @@ def loaded_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     return committed_lines(spark, state_dir).select(*[f.name for f in extracts.LINE_SCHEMA.fields])
 
 
+def _lines_without_partitions(lines: DataFrame) -> DataFrame:
+    return lines.drop("load_id", "txn_month")
+
+
 # ------------------------------------------------------------------ sales table upkeep
 
 
@@ -181,7 +192,7 @@ def merge_into_sales(spark: SparkSession, state_dir: str, overrides: DataFrame,
     month_lines = lines.withColumn("year", F.year("txn_date")).withColumn("month", F.month("txn_date")).join(
         months, ["year", "month"], "left_semi"
     )
-    rows = _uncoded_sales(month_lines.drop("load_id", "year", "month"), overrides)
+    rows = _uncoded_sales(_lines_without_partitions(month_lines).drop("year", "month"), overrides)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -48,8 +48,8 @@ def test_incremental_loads_equal_one_batch_ingest(spark, sf0001):
     first = incremental.load_next_files(spark, raw, state, max_files=40)
     assert first is not None and first.load_id == 0
     # A load that stopped before its commit leaves partitions the readers ignore.
-    stray = extracts.ingest_lines(raw.limit(50))
-    stray.write.mode("overwrite").parquet(f"{state}/lines/load_id=1")
+    stray = extracts.ingest_lines(raw.limit(50)).withColumn("txn_month", F.date_format("txn_date", "yyyy-MM"))
+    stray.write.mode("overwrite").partitionBy("txn_month").parquet(f"{state}/lines/load_id=1")
     assert incremental.loaded_lines(spark, state).count() == first.rows_kept
     reports = incremental.load_all_files(spark, raw, state, files_per_load=60)
     assert reports and reports[0].load_id == 1
