@@ -43,13 +43,6 @@ def with_global_index(df: DataFrame, order_cols: Sequence[str], index_col: str =
     )
 
 
-def dense_codes(distinct_keys: DataFrame, key: str, start: Column | int, code_col: str = "code") -> DataFrame:
-    """Number distinct key values start, start+1, ... in ascending key order."""
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    indexed = with_global_index(distinct_keys.select(key).distinct(), [key], "_idx")
-    return indexed.select(key, (start_col + F.col("_idx")).cast("long").alias(code_col))
-
-
 def cent_codes(prices: DataFrame, key: str, start: Column | int, code_col: str = "code") -> DataFrame:
     """Number distinct cent-rounded values start, start+1, ... in ascending order.
 
