@@ -285,8 +285,10 @@ def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_prices_by_customer_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price plans optimised separately for each customer category (band per customer and item category)."""
     plan = _sweep(spark, data_dir, _baseline_scenario(spark, data_dir), by_customer_category=True)
-    return plan.drop("scenario_id")
+    others = [c for c in pricing.PLAN_COLUMNS if c != "customer_category"]
+    return plan.select("customer_category", *others)
 
 
 # ---------------------------------------------------------------- plan reports
