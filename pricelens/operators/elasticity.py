@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,40 +62,55 @@ def log_demand(daily: DataFrame) -> DataFrame:
     )
 
 
+def _first_row(prefix: str = "") -> Column:
+    """Struct ordering rows by date, then price, then description (smallest first)."""
+    return F.struct(
+        F.col("txn_date").alias("d"),
+        F.col("unit_price").alias("p"),
+        F.col("sku_desc").alias("sku_desc"),
+        F.col("item_category").alias("item_category"),
+    )
+
+
 def _first_row_labels(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Description and item category of each group's earliest row (then lowest price, smallest text)."""
-    return rows.groupBy(*keys).agg(
-        F.min(
-            F.struct(
-                F.col("txn_date").alias("d"),
-                F.col("unit_price").alias("p"),
-                F.col("sku_desc").alias("sku_desc"),
-                F.col("item_category").alias("item_category"),
-            )
-        ).alias("_first")
-    ).select(*keys, F.col("_first.sku_desc").alias("sku_desc"), F.col("_first.item_category").alias("item_category"))
+    return rows.groupBy(*keys).agg(F.min(_first_row()).alias("_first")).select(
+        *keys, F.col("_first.sku_desc").alias("sku_desc"), F.col("_first.item_category").alias("item_category")
+    )
 
 
 def own_price_elasticity(logged: DataFrame, min_obs_exclusive: int = 10) -> DataFrame:
-    """Log-log own-price fit with month intercepts per (customer category, SKU)."""
+    """Log-log own-price fit with month intercepts per (customer category, SKU).
+
+    Daily rows are hashed once on (customer category, SKU); a group holds at
+    most days x prices rows. The month moments, the per-group fit, the label
+    pick and their join all reuse that partitioning: one shuffle in all.
+    """
     keys = ["customer_category", "sku"]
-    moments = regression.month_moments(logged, keys, "log_price", "log_qty")
-    fits = regression.identified(regression.fit(moments, keys), min_obs_exclusive)
-    labels = _first_row_labels(logged, keys)
-    return fits.join(labels, keys).select(
+    logged = logged.repartition(*keys)
+    moments = regression.month_moments(logged, keys, "log_price", "log_qty", extra_aggs=[F.min(_first_row()).alias("_first")])
+    fits = regression.identified(regression.fit(moments, keys, extra_aggs=[F.min("_first").alias("_first")]), min_obs_exclusive)
+    return fits.select(
         "customer_category",
         "sku",
-        "sku_desc",
-        "item_category",
+        F.col("_first.sku_desc").alias("sku_desc"),
+        F.col("_first.item_category").alias("item_category"),
         F.col("slope").alias("own_elasticity"),
         "n_obs",
         "r_squared",
     )
 
 
+DAY_KEYS = ["customer_category", "item_category", "txn_date"]
+
+
 def _sku_days(logged: DataFrame) -> DataFrame:
-    """Per (customer category, item category, date, SKU): row count, sums of logs, first row, prices."""
-    return logged.groupBy("customer_category", "item_category", "txn_date", "sku").agg(
+    """Per (customer category, item category, date, SKU): row count, sums of logs, first row, prices.
+
+    Rows are hashed on (customer category, item category, date), which serves
+    both this aggregation and the pair self-join on those keys.
+    """
+    return logged.repartition(*DAY_KEYS).groupBy(*DAY_KEYS, "sku").agg(
         F.count(F.lit(1)).alias("c"),
         F.sum("log_qty").alias("sy"),
         F.sum(F.col("log_qty") * F.col("log_qty")).alias("syy"),
@@ -127,7 +142,7 @@ def pair_days(logged: DataFrame) -> DataFrame:
         F.col("first").alias("first_b"), F.col("prices").alias("prices_b"),
         F.col("pmin").alias("pmin_b"), F.col("pmax").alias("pmax_b"),
     )
-    return a.join(b, ["customer_category", "item_category", "txn_date"]).where(F.col("sku_a") != F.col("sku_b"))
+    return a.join(b, DAY_KEYS).where(F.col("sku_a") != F.col("sku_b"))
 
 
 def _pair_observations(pd_: DataFrame) -> DataFrame:
@@ -151,7 +166,9 @@ def cross_price_elasticity(logged: DataFrame, min_obs_exclusive: int = 10) -> Da
     distinct B prices. All statistics come from one pass over the pair-day
     table: per (pair, month) sums, then per pair; no price lists are gathered.
     """
-    pd_ = pair_days(logged).withColumn("month", F.month("txn_date").cast("int"))
+    # One shuffle on the pair key serves the month sums, the per-pair labels,
+    # the fit and their join.
+    pd_ = pair_days(logged).withColumn("month", F.month("txn_date").cast("int")).repartition(*PAIR_KEYS)
     ca, cb = F.col("ca").cast("double"), F.col("cb").cast("double")
     sums = pd_.groupBy(*PAIR_KEYS, "month").agg(
         F.sum(F.col("ca") * F.col("cb")).alias("n"),
@@ -165,16 +182,16 @@ def cross_price_elasticity(logged: DataFrame, min_obs_exclusive: int = 10) -> Da
         F.min("pmin_b").alias("pmin_b"),
         F.max("pmax_b").alias("pmax_b"),
     )
-    # Two distinct B prices exist exactly when the smallest and largest differ.
-    per_pair = sums.groupBy(*PAIR_KEYS).agg(
+    moments = regression.month_moments_from_sums(sums, PAIR_KEYS, keep=["la", "lb", "pmin_b", "pmax_b"])
+    extra = [
         F.min("la").alias("la"),
         F.min("lb").alias("lb"),
+        # Two distinct B prices exist exactly when the smallest and largest differ.
         (F.min("pmin_b") < F.max("pmax_b")).alias("b_price_varies"),
-    )
-    moments = regression.month_moments_from_sums(sums, PAIR_KEYS)
-    fits = regression.identified(regression.fit(moments, PAIR_KEYS), min_obs_exclusive)
+    ]
+    fits = regression.identified(regression.fit(moments, PAIR_KEYS, extra_aggs=extra), min_obs_exclusive)
     return (
-        fits.join(per_pair.where(F.col("b_price_varies")), PAIR_KEYS)
+        fits.where(F.col("b_price_varies"))
         .select(
             *PAIR_KEYS,
             F.col("la.desc").alias("sku_a_desc"),
