@@ -62,7 +62,7 @@ def log_demand(daily: DataFrame) -> DataFrame:
     )
 
 
-def _first_row(prefix: str = "") -> Column:
+def first_row_key() -> Column:
     """Struct ordering rows by date, then price, then description (smallest first)."""
     return F.struct(
         F.col("txn_date").alias("d"),
@@ -72,13 +72,6 @@ def _first_row(prefix: str = "") -> Column:
     )
 
 
-def _first_row_labels(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Description and item category of each group's earliest row (then lowest price, smallest text)."""
-    return rows.groupBy(*keys).agg(F.min(_first_row()).alias("_first")).select(
-        *keys, F.col("_first.sku_desc").alias("sku_desc"), F.col("_first.item_category").alias("item_category")
-    )
-
-
 def own_price_elasticity(logged: DataFrame, min_obs_exclusive: int = 10) -> DataFrame:
     """Log-log own-price fit with month intercepts per (customer category, SKU).
 
@@ -88,7 +81,7 @@ def own_price_elasticity(logged: DataFrame, min_obs_exclusive: int = 10) -> Data
     """
     keys = ["customer_category", "sku"]
     logged = logged.repartition(*keys)
-    moments = regression.month_moments(logged, keys, "log_price", "log_qty", extra_aggs=[F.min(_first_row()).alias("_first")])
+    moments = regression.month_moments(logged, keys, "log_price", "log_qty", extra_aggs=[F.min(first_row_key()).alias("_first")])
     fits = regression.identified(regression.fit(moments, keys, extra_aggs=[F.min("_first").alias("_first")]), min_obs_exclusive)
     return fits.select(
         "customer_category",

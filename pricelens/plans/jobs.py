@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import clustering, cleaning, elasticity, feed, plan_reports, pricing, reports, segmentation
 from pricelens.plans import batch, incremental
-from pricelens.session import fresh_work_path, reliable_checkpoint, work_path
+from pricelens.session import fresh_work_path, reliable_checkpoint
 from pricelens.sources import extracts, sinks, tables
 
 log = logging.getLogger(__name__)
@@ -437,8 +437,12 @@ def upsert_sales_table(spark: SparkSession, data_dir: str, state_dir: str | None
 
 
 def full_batch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cleaning, segmentation, elasticity and pricing in order; one status row per stage."""
-    return batch.run_batch(spark, data_dir, output_dir or work_path(spark, "batch_run"))
+    """Cleaning, segmentation, elasticity and pricing in order; one status row per stage.
+
+    Stage tables go below ``output_dir`` (replacing an earlier run's tables
+    there) or, by default, below a new folder in the shared work folder.
+    """
+    return batch.run_batch(spark, data_dir, output_dir or fresh_work_path(spark, "batch_run"))
 
 
 def price_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
