@@ -40,12 +40,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sales table at its grain, stored once in the shared folder.
+    """Cleaned sales table at its grain."""
+    return cleaning.prepare_sales(_lines(spark, data_dir), tables.sku_overrides(spark, data_dir))
 
-    Jobs built on the cleaned table read the stored copy instead of re-running
-    ingestion for every branch of their plan.
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table stored once in the shared folder.
+
+    Jobs that use the cleaned table more than once read this stored copy
+    instead of re-running ingestion for every branch of their plan.
     """
-    return reliable_checkpoint(cleaning.prepare_sales(_lines(spark, data_dir), tables.sku_overrides(spark, data_dir)))
+    return reliable_checkpoint(prepare_sales(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +72,11 @@ def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.summary_metrics(prepare_sales(spark, data_dir))
+    return reports.summary_metrics(_sales(spark, data_dir))
 
 
 def approx_summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.summary_metrics(prepare_sales(spark, data_dir), approximate=True)
+    return reports.summary_metrics(_sales(spark, data_dir), approximate=True)
 
 
 def customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +88,12 @@ def customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend, scores and rule segment per customer."""
-    return reliable_checkpoint(segmentation.rfm_segments(prepare_sales(spark, data_dir)))
+    return segmentation.rfm_segments(_sales(spark, data_dir))
+
+
+def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table stored once, for jobs that read it more than once."""
+    return reliable_checkpoint(rfm_segments(spark, data_dir))
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +113,11 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segmentation.robust_scale(rfm_segments(spark, data_dir))
+    return segmentation.robust_scale(_rfm(spark, data_dir))
 
 
 def approx_robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segmentation.approx_robust_scale(rfm_segments(spark, data_dir))
+    return segmentation.approx_robust_scale(_rfm(spark, data_dir))
 
 
 # ---------------------------------------------------------------- elasticity
@@ -119,7 +129,7 @@ def top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = prepare_sales(spark, data_dir)
+    sales = _sales(spark, data_dir)
     return elasticity.daily_demand(sales, elasticity.top_skus(sales))
 
 
@@ -140,7 +150,7 @@ def own_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def own_elasticity_all_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own-price elasticity of every SKU in every customer category."""
-    sales = prepare_sales(spark, data_dir)
+    sales = _sales(spark, data_dir)
     return elasticity.own_price_elasticity(elasticity.log_demand(elasticity.daily_demand(sales)))
 
 
@@ -160,7 +170,7 @@ def significant_cross_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _elasticity_parts(spark: SparkSession, data_dir: str):
     # Stored once in the shared folder: every later branch reads these tables
     # instead of re-planning the cleaning lineage.
-    sales = prepare_sales(spark, data_dir)
+    sales = _sales(spark, data_dir)
     logged = reliable_checkpoint(elasticity.log_demand(elasticity.daily_demand(sales, elasticity.top_skus(sales))))
     own = elasticity.own_price_elasticity(logged)
     significant = elasticity.significant_cross_effects(elasticity.cross_price_elasticity(logged), logged)
@@ -335,7 +345,7 @@ def scenario_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segments_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_segments(spark, data_dir)
+    return _rfm(spark, data_dir)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +417,7 @@ def write_table(spark: SparkSession, data_dir: str, target: str | None = None, f
     source (both directions of a multiset difference) before it is returned.
     """
     target = target or fresh_work_path(spark, "sales_table")
-    sales = prepare_sales(spark, data_dir)
+    sales = _sales(spark, data_dir)
     sinks.write_table(sales, target, fmt)
     back = sinks.read_back(spark, target, cleaning.SALES_SCHEMA, fmt)
     sinks.check_round_trip(sales, back)
