@@ -26,31 +26,46 @@ log = logging.getLogger(__name__)
 
 
 def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed line table: good delivered lines, each distinct line once."""
-    return extracts.ingest_lines(tables.txn_lines(spark, data_dir))
+    """Typed line table: good delivered lines, each distinct line once.
+
+    Writes the line table and the quarantine table to a new folder in the
+    shared work folder, logs rows read, rejected and repeated, and returns the
+    stored line table.
+    """
+    raw = tables.txn_lines(spark, data_dir)
+    root = fresh_work_path(spark, "ingest")
+    sinks.write_table(extracts.quarantine(raw), f"{root}/quarantine")
+    stored = sinks.write_and_read(extracts.ingest_lines(raw), f"{root}/lines")
+    read = raw.count()
+    rejected = spark.read.parquet(f"{root}/quarantine").count()
+    kept = stored.count()
+    log.info("ingest: %d rows read, %d rejected, %d repeated, %d lines kept", read, rejected, read - rejected - kept, kept)
+    return stored
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line that cannot be parsed, with the reason."""
-    return extracts.quarantine(tables.txn_lines(spark, data_dir))
+    """Every delivered line that cannot be parsed, with the reason, written as the quarantine table."""
+    return sinks.write_and_read(extracts.quarantine(tables.txn_lines(spark, data_dir)), fresh_work_path(spark, "quarantine"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_sales_files(spark, data_dir)
+    return extracts.ingest_lines(tables.txn_lines(spark, data_dir))
 
 
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sales table at its grain."""
-    return cleaning.prepare_sales(_lines(spark, data_dir), tables.sku_overrides(spark, data_dir))
+    """Cleaned sales table at its grain, written to the shared work folder and read back.
 
+    Logs how many lines had their missing customer category filled.
+    """
+    lines = _lines(spark, data_dir)
+    cleaning.log_null_category_fill(lines)
+    sales = cleaning.prepare_sales(lines, tables.sku_overrides(spark, data_dir))
+    return sinks.write_and_read(sales, fresh_work_path(spark, "sales"))
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table stored once in the shared folder.
 
-    Jobs that use the cleaned table more than once read this stored copy
-    instead of re-running ingestion for every branch of their plan.
-    """
-    return reliable_checkpoint(prepare_sales(spark, data_dir))
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table as stored by ``prepare_sales``; jobs that read it several times reuse the stored copy."""
+    return prepare_sales(spark, data_dir)
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
