@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions import rules
+from pricelens.functions.stats import t_two_sided_p
 from pricelens.operators import regression
 
 DEFAULT_CATEGORIES = ("SUPERMARKET", "RETAIL")
@@ -110,6 +111,8 @@ def _sku_days(logged: DataFrame) -> DataFrame:
         F.sum("log_price").alias("sx"),
         F.sum(F.col("log_price") * F.col("log_price")).alias("sxx"),
         F.min(F.struct(F.col("unit_price").alias("p"), F.col("sku_desc").alias("desc"))).alias("first"),
+        (F.var_pop("log_qty") * F.count(F.lit(1))).alias("suu"),
+        (F.var_pop("log_price") * F.count(F.lit(1))).alias("svv"),
         F.min("unit_price").alias("pmin"),
         F.max("unit_price").alias("pmax"),
         F.collect_set("unit_price").alias("prices"),
@@ -127,11 +130,12 @@ def pair_days(logged: DataFrame) -> DataFrame:
     a = days.select(
         "customer_category", "item_category", "txn_date",
         F.col("sku").alias("sku_a"), F.col("c").alias("ca"), F.col("sy").alias("sya"), F.col("syy").alias("syya"),
-        F.col("first").alias("first_a"),
+        F.col("suu").alias("suu_a"), F.col("first").alias("first_a"),
     )
     b = days.select(
         "customer_category", "item_category", "txn_date",
         F.col("sku").alias("sku_b"), F.col("c").alias("cb"), F.col("sx").alias("sxb"), F.col("sxx").alias("sxxb"),
+        F.col("svv").alias("svv_b"),
         F.col("first").alias("first_b"), F.col("prices").alias("prices_b"),
         F.col("pmin").alias("pmin_b"), F.col("pmax").alias("pmax_b"),
     )
@@ -183,16 +187,35 @@ def cross_price_elasticity(logged: DataFrame, min_obs_exclusive: int = 10) -> Da
         (F.min("pmin_b") < F.max("pmax_b")).alias("b_price_varies"),
     ]
     fits = regression.identified(regression.fit(moments, PAIR_KEYS, extra_aggs=extra), min_obs_exclusive)
+    fits = fits.where(F.col("b_price_varies"))
+    # Second pass for the residual and within-month totals: per pair-day the
+    # squared residuals split into A's within-day spread, B's within-day spread
+    # and the day's mean residual, all non-negative, so a near-perfect fit keeps
+    # its small residual instead of losing it to cancellation.
+    means = sums.select(*PAIR_KEYS, "month", (F.col("sy") / F.col("n")).alias("ybar_m"), (F.col("sx") / F.col("n")).alias("xbar_m"))
+    slope = F.col("slope")
+    ca, cb = F.col("ca").cast("double"), F.col("cb").cast("double")
+    dy = F.col("sya") / ca - F.col("ybar_m")
+    dx = F.col("sxb") / cb - F.col("xbar_m")
+    terms = pd_.join(means, [*PAIR_KEYS, "month"]).join(fits.select(*PAIR_KEYS, "slope"), PAIR_KEYS)
+    stable = terms.groupBy(*PAIR_KEYS).agg(
+        F.sum(cb * F.col("suu_a") + ca * slope * slope * F.col("svv_b") + ca * cb * F.pow(dy - slope * dx, 2)).alias("sse2"),
+        F.sum(cb * F.col("suu_a") + ca * cb * dy * dy).alias("syy2"),
+    )
+    refined = fits.join(stable, PAIR_KEYS).select(
+        "*",
+        F.when(F.col("sst") - F.col("syy") + F.col("syy2") > 0, F.lit(1.0) - F.col("sse2") / (F.col("sst") - F.col("syy") + F.col("syy2"))).alias("r2_stable"),
+        t_two_sided_p(F.when(F.col("syy2") > 0, F.col("sse2") / F.col("syy2")), F.col("df")).alias("p_stable"),
+    )
     return (
-        fits.where(F.col("b_price_varies"))
-        .select(
+        refined.select(
             *PAIR_KEYS,
             F.col("la.desc").alias("sku_a_desc"),
             F.col("lb.desc").alias("sku_b_desc"),
             "n_obs",
             F.col("slope").alias("cross_elasticity"),
-            "p_value",
-            "r_squared",
+            F.col("p_stable").alias("p_value"),
+            F.col("r2_stable").alias("r_squared"),
         )
     )
 
