@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.stages import stored
 from pricelens.llm.words import mix, owners, text_blocks, window_hashes, word_hashes
-from pricelens.session import fresh_work_path
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_shouts", "n_marks"]
 SYMBOLS = b"#*$%&|<>"
@@ -131,13 +131,11 @@ def judge_documents(docs: DataFrame, spark: SparkSession) -> DataFrame:
     The counts are stored once in the shared work folder. The vote patterns
     that are learned from are at most 3 ** 7, whatever the corpus.
     """
-    path = fresh_work_path(spark, "text-counts")
-    text_counts(docs).write.parquet(path)
-    stored = spark.read.parquet(path)
+    counts = stored(text_counts(docs), "text-counts")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rules = votes()
     pattern = sum((F.coalesce(vote, F.lit(-1)) + 1) * 3**k for k, vote in enumerate(rules.values()))
-    judged = stored.withColumns({"base_failed": failed, "pattern": pattern.cast("int")})
+    judged = counts.withColumns({"base_failed": failed, "pattern": pattern.cast("int")})
     seen = judged.where("not base_failed").groupBy("pattern").count().orderBy("pattern").collect()
     codes = np.array([r["pattern"] for r in seen], int)
     quality = learn_accuracies(codes[:, None] // 3 ** np.arange(len(rules)) % 3 - 1, np.array([r["count"] for r in seen], float)) if seen else []

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import license_scan, packing, quality_rules, secret_scan, tokens
+from pricelens.llm import license_scan, packing, quality_classifier, quality_rules, secret_scan, similar_documents, tokens
 from pricelens.session import fresh_work_path
 
 
@@ -60,3 +60,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded: token count and digests of the ids and of the decoded text."""
     coded = tokens.encode_documents(documents(spark, data_dir), word_vocabulary())
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the labels, by a checksum of the id, is held out from learning."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality_classifier.fit(docs, labels.where(~held_out))
+    scored = quality_classifier.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest document id."""
+    return similar_documents.similar_groups(documents(spark, data_dir))
