@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import license_scan, packing, quality_classifier, quality_rules, secret_scan, similar_documents, tokens
+from pricelens.llm import backoff_model, license_scan, packing, quality_classifier, quality_rules, secret_scan, similar_documents, tokens, vector_search
 from pricelens.session import fresh_work_path
 
 
@@ -74,3 +74,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest document id."""
     return similar_documents.similar_groups(documents(spark, data_dir))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them, by a checksum of the id, is held out from learning."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    fitted = backoff_model.fit(docs.where(~held_out))
+    scored = backoff_model.score_documents(docs, fitted)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(fitted.model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, found among all."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return vector_search.nearest(vectors.where("vec_id % 50 = 0"), vector_search.build_index(vectors))
