@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.stages import stored
+from pricelens.llm.stages import remove, stored
 from pricelens.llm.words import mix, text_blocks, word_hashes
 
 START, END = 0x5354415254, 0x454E44
@@ -153,8 +153,9 @@ class Fitted(NamedTuple):
 
 def fit(docs: DataFrame) -> Fitted:
     """Learn from the texts of ``docs``; a null text is an end alone. An empty table knows no word."""
-    words = stored(word_counts(docs), "word-counts")
-    pairs = stored(pair_counts(docs), "pair-counts")
+    made: list[str] = []
+    words = stored(word_counts(docs), "word-counts", made)
+    pairs = stored(pair_counts(docs), "pair-counts", made)
     size = words.agg(F.sum("times"), F.count("*"), F.sum(F.when(F.col("key") == END, F.col("times")))).first()
     tokens, different, texts = (x or 0 for x in size)
     summaries = sorted(pairs.where("bucket is not null").select("bucket", "seen", "filter").collect())
@@ -168,13 +169,14 @@ def fit(docs: DataFrame) -> Fitted:
     known = known.unionAll(docs.sparkSession.createDataFrame([(START, int(texts))], "history long, after long"))
     sums = kept.groupBy("history").agg(F.sum("reduced").alias("reduced"), F.sum(F.pow(F.lit(10.0), "base")).alias("base"))
     weight: Column = F.log10((1 - F.col("reduced") / (F.col("after") + 1)) / (1 - F.col("base")))
-    weights = stored(sums.join(known, "history").select("history", "after", weight.alias("weight")), "history-weights")
+    weights = stored(sums.join(known, "history").select("history", "after", weight.alias("weight")), "history-weights", made)
 
     gain = F.log10(F.col("reduced") / (F.col("after") + 1)) - F.col("weight") - F.col("base")
     pair_terms = kept.join(weights, "history").select("key", F.lit(None).cast("double").alias("base"), gain.alias("score"), F.col("r").alias("times"))
     word_terms = words.join(weights.select(F.col("history").alias("key"), "weight"), "key", "left").select("key", "base", (F.col("base") + F.coalesce("weight", F.lit(0.0))).alias("score"), "times")
     start = weights.where(F.col("history") == START).select("weight").first()
     terms = stored(word_terms.unionAll(pair_terms), "model-terms")
+    remove(docs.sparkSession, made)
     bits = np.stack([np.frombuffer(s.filter, np.uint8) for s in summaries]) if summaries else np.zeros((1, FILTER_BITS // 8), np.uint8)
     return Fitted(Model(terms, tokens, different, start.weight if start else 0.0), bits)
 
