@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.stages import shuffles_dropped
 from pricelens.llm.words import text_blocks
 
 RULES_VERSION = 1
@@ -80,7 +81,8 @@ def scan_documents(docs: DataFrame, ledger: str, rules: int = RULES_VERSION) ->
     versions = docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
     known = read_ledger(spark, ledger).where(F.col("rules") == rules)
     unseen = versions.dropDuplicates(["blob"]).join(known.select("blob"), "blob", "left_anti")
-    scan_texts(unseen).withColumn("rules", F.lit(rules)).select("blob", "rules", "spans").write.mode("append").parquet(ledger)
+    with shuffles_dropped(spark):
+        scan_texts(unseen).withColumn("rules", F.lit(rules)).select("blob", "rules", "spans").write.mode("append").parquet(ledger)
     found = read_ledger(spark, ledger).where((F.col("rules") == rules) & (F.size("spans") > 0)).dropDuplicates(["blob"])
     return (
         versions.select("doc_id", "blob")
