@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import component_roots
-from pricelens.llm.stages import stored
+from pricelens.llm.stages import remove, stored
 from pricelens.llm.words import shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
@@ -99,32 +99,50 @@ def shingle_prefixes(docs: DataFrame, words: int, percent: int, most: int) -> Da
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, set_id long, prefix array<long>")
 
 
-def inverted_lists(prefixes: DataFrame) -> DataFrame:
-    """shingle, set_id, n, at (the shingle's place in the set's order) and the list's first set, for lists of two sets or more."""
+def inverted_lists(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The lists of two sets or more: shingle, set_id, n, most, and the same of the list's first set.
+
+    ``most`` bounds how much the set can overlap with another one in the list.
+    Of its shingles that come earlier in the common order, those in no list are
+    not in the other set either, which would have them among its first as well.
+    Entries that cannot reach the overlap with a set of any size are left out.
+    """
+    made: list[str] = []
     postings = prefixes.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
     in_list = Window.partitionBy("shingle").orderBy("set_id")
-    near = postings.withColumns(
-        {"next": F.lead("set_id").over(in_list), **{f"first_{c}": F.first(c).over(in_list) for c in ("set_id", "n", "at")}}
-    )
+    near = postings.withColumns({"next": F.lead("set_id").over(in_list), "first": F.first("set_id").over(in_list)})
     last_copy = ~F.col("next").eqNullSafe(F.col("set_id"))
-    alone = (F.col("set_id") == F.col("first_set_id")) & F.col("next").isNull()
-    return near.where(last_copy & ~alone).drop("next")
+    alone = (F.col("set_id") == F.col("first")) & F.col("next").isNull()
+    shared = stored(near.where(last_copy & ~alone).drop("next", "first"), "shared-shingles", made)
 
+    absent = F.col("at") - F.row_number().over(Window.partitionBy("set_id").orderBy("at")) + 1
+    bounded = shared.withColumn("most", F.col("n") - absent).where(100 * F.col("most") >= percent * F.col("n"))
+    lists = bounded.drop("at").withColumns({f"first_{c}": F.first(c).over(in_list) for c in ("set_id", "n", "most")})
+    lists = stored(lists, "inverted-lists")
+    remove(prefixes.sparkSession, made)
+    return lists
 
-def needed(percent: int, n: Column, m: Column) -> Column:
-    """Least overlap of similar sets of the sizes n and m."""
-    return F.ceil(percent * (n + m) / (100.0 + percent) - 1e-9)
 
+def needed(percent: int) -> Column:
+    """Least overlap of similar sets of the sizes n_a and n_b."""
+    return F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100.0 + percent) - 1e-9)
 
-def often_enough(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that occur in enough lists together to be similar, from rows a, n_a, at_a, b, n_b, at_b for each list."""
-    counted = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), *(F.max(c).alias(c) for c in ("n_a", "n_b", "at_a", "at_b")))
-    later = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
-    return counted.where(F.col("shared") + later >= needed(percent, F.col("n_a"), F.col("n_b"))).select("a", "b")
+
+def can_reach(percent: int) -> Column:
+    """Whether two sets that meet in a list can overlap enough, by their sizes and bounds."""
+    sizes_fit = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes_fit & (F.least("most_a", "most_b") >= needed(percent))
 
 
-def sizes_fit(percent: int) -> Column:
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+def often_enough(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that meet in enough lists to be similar if all their later shingles are shared.
+
+    One of the two has no listed shingle after the other's last one; of its own
+    shingles, all but ``percent`` of the set less one have lists.
+    """
+    counted = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
+    unlisted = F.ceil(percent * F.greatest("n_a", "n_b") / 100.0 - 1e-9) - 1
+    return counted.where(F.col("shared") + unlisted >= needed(percent)).select("a", "b")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -137,7 +155,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, words:
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(packed, pa.binary())], ["set_id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text")
-    whole = stored(texts.mapInArrow(sets, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-sets")
+    made: list[str] = []
+    whole = stored(texts.mapInArrow(sets, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-sets", made)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +170,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, words:
 
     sides = pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
     sides = sides.join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-    return sides.select("a", "b", "x", "y").mapInArrow(probe, "a long, b long")
+    similar = stored(sides.select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"), "similar-pairs")
+    remove(docs.sparkSession, made)
+    return similar
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, frequent: int = FREQUENT_SHINGLES) -> DataFrame:
@@ -164,23 +185,24 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
     """
     prefixes = stored(shingle_prefixes(docs, words, percent, frequent), "shingle-prefixes")
     members = prefixes.where("prefix is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    lists = stored(inverted_lists(prefixes), "inverted-lists")
+    lists = inverted_lists(prefixes, percent)
+
+    def side(name: str, first: str = "") -> list[Column]:
+        return [F.col(f"{first}set_id").alias(name), *(F.col(f"{first}{c}").alias(f"{c}_{name}") for c in ("n", "most"))]
 
-    a = [F.col("first_set_id").alias("a"), F.col("first_n").alias("n_a"), F.col("first_at").alias("at_a")]
-    b = [F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b")]
-    with_first = lists.select(*a, *b).where((F.col("a") != F.col("b")) & sizes_fit(percent))
-    links = stored(similar_pairs(stored(often_enough(with_first, percent), "pairs"), docs, members, words, percent), "similar")
+    with_first = lists.select(*side("a", "first_"), *side("b")).where((F.col("a") != F.col("b")) & can_reach(percent))
+    links = similar_pairs(stored(with_first.select("a", "b").distinct(), "pairs"), docs, members, words, percent)
     roots = component_roots(links)
 
     grouped = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     of_list = Window.partitionBy("shingle")
     mixed = grouped.withColumns({"low": F.min("root").over(of_list), "high": F.max("root").over(of_list)}).where("low < high")
-    one = mixed.select("shingle", F.col("root").alias("root_a"), *(c for c in [F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a")]))
-    other = mixed.select("shingle", F.col("root").alias("root_b"), *b)
-    meetings = one.join(other, "shingle").where((F.col("root_a") < F.col("root_b")) & sizes_fit(percent))
+    one = mixed.select("shingle", F.col("root").alias("root_a"), *side("a"))
+    other = mixed.select("shingle", F.col("root").alias("root_b"), *side("b"))
+    meetings = one.join(other, "shingle").where((F.col("root_a") < F.col("root_b")) & can_reach(percent))
     apart = stored(often_enough(meetings, percent), "pairs")
     if not apart.isEmpty():
-        roots = component_roots(links.unionAll(stored(similar_pairs(apart, docs, members, words, percent), "similar")))
+        roots = component_roots(links.unionAll(similar_pairs(apart, docs, members, words, percent)))
 
     named = prefixes.select("doc_id", "n", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
