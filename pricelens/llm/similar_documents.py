@@ -117,7 +117,9 @@ def inverted_lists(prefixes: DataFrame, percent: int) -> DataFrame:
 
     absent = F.col("at") - F.row_number().over(Window.partitionBy("set_id").orderBy("at")) + 1
     bounded = shared.withColumn("most", F.col("n") - absent).where(100 * F.col("most") >= percent * F.col("n"))
-    lists = bounded.drop("at").withColumns({f"first_{c}": F.first(c).over(in_list) for c in ("set_id", "n", "most")})
+    # A list begins with the set that has most in common with others: the original of edited copies.
+    by_bound = Window.partitionBy("shingle").orderBy(F.col("n") - F.col("most"), "set_id")
+    lists = bounded.drop("at").withColumns({f"first_{c}": F.first(c).over(by_bound) for c in ("set_id", "n", "most")})
     lists = stored(lists, "inverted-lists")
     remove(prefixes.sparkSession, made)
     return lists
