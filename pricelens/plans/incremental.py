@@ -209,14 +209,30 @@ def read_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     return coded.select(*cleaning.SALES_COLUMNS)
 
 
+def merge_pending(spark: SparkSession, state_dir: str, overrides: DataFrame) -> None:
+    """Merge every committed load that is not yet recorded as merged.
+
+    A load is recorded only after its merge, so one that was cut short is
+    merged again by the next run; merging twice changes nothing.
+    """
+    path = f"{state_dir}/merged_loads"
+    loads = read_ledger(spark, state_dir).select("load_id").distinct()
+    if _exists(spark, path):
+        loads = loads.join(spark.read.schema("load_id long").parquet(path), "load_id", "left_anti")
+    for row in loads.orderBy("load_id").collect():
+        merge_into_sales(spark, state_dir, overrides, row.load_id)
+        spark.createDataFrame([(row.load_id,)], "load_id long").write.mode("append").parquet(path)
+
+
 def upsert_all(spark: SparkSession, raw: DataFrame, overrides: DataFrame, state_dir: str, files_per_load: int | None = None) -> list[LoadReport]:
-    """Load every pending file and merge each load into the sales table."""
+    """Load every pending file and merge each load into the sales table, first of all what an earlier run left unmerged."""
+    merge_pending(spark, state_dir, overrides)
     reports = []
     while True:
         rep = load_next_files(spark, raw, state_dir, files_per_load)
         if rep is None:
             return reports
-        merge_into_sales(spark, state_dir, overrides, rep.load_id)
+        merge_pending(spark, state_dir, overrides)
         reports.append(rep)
 
 

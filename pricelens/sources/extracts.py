@@ -63,7 +63,7 @@ CONTENT_COLUMNS = [
 REASON_BAD_DATE = "bad_date"
 REASON_BAD_SKU = "bad_sku"
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_extract_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", **options) -> DataFrame:
@@ -98,7 +98,8 @@ _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 def parsed_sku(text: Column) -> Column:
     """An inventory code written as a number with an integral value, else null."""
-    num = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+    # Decimal, as a double has no exact value for most codes above 2**53.
+    num = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("decimal(38,18)"))
     return F.when(num == F.floor(num), num.try_cast("long"))
 
 

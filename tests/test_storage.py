@@ -99,3 +99,17 @@ def test_extract_csv_reader_uses_the_declared_schema(spark):
     assert rows["SO-1"]["customer_name"] == "Café, Ltd" and rows["SO-1"]["amount"] == Decimal("10.50")
     assert rows["SO-2"]["customer_name"] == "NA" and rows["SO-2"]["inventory_code"] is None
     assert {r["order_no"] for r in extracts.quarantine(raw).collect()} == {"SO-3"}
+
+
+def test_upsert_merges_a_load_whose_run_stopped_before_the_merge(spark, sf0001):
+    raw, overrides = tables.txn_lines(spark, sf0001), tables.sku_overrides(spark, sf0001)
+    state = fresh_dir()
+    incremental.load_next_files(spark, raw, state, max_files=10**6)  # committed to the ledger, never merged
+    assert incremental.upsert_all(spark, raw, overrides, state) == []
+    assert incremental.read_sales(spark, state).count() == jobs.prepare_sales(spark, sf0001).count()
+
+
+def test_dates_and_codes_are_read_exactly(spark):
+    rows = spark.createDataFrame([("2023-04-07", "9007199254740993"), ("2023-04-07\n", "1517.0"), ("2023-02-30", "1.5")], "d string, c string")
+    found = rows.select(extracts.parsed_date(rows.d).cast("string"), extracts.parsed_sku(rows.c)).collect()
+    assert [tuple(r) for r in found] == [("2023-04-07", 9007199254740993), (None, 1517), (None, None)]
