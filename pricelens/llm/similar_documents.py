@@ -65,6 +65,11 @@ def frequent_shingles(docs: DataFrame, words: int, most: int) -> tuple[np.ndarra
     return shingles[order], order
 
 
+def fingerprint(shingles: np.ndarray) -> int | None:
+    """The name of a set of shingles; an empty set has none."""
+    return int.from_bytes(hashlib.blake2b(shingles, digest_size=8).digest(), "little", signed=True) if len(shingles) else None
+
+
 def shingle_prefixes(docs: DataFrame, words: int, percent: int, most: int) -> DataFrame:
     """doc_id, n (size of the set), set_id (its fingerprint) and the first shingles in the common order.
 
@@ -86,7 +91,7 @@ def shingle_prefixes(docs: DataFrame, words: int, percent: int, most: int) -> Da
         seen = set()
         for batch, texts in text_blocks(batches):
             sets = shingle_sets(texts, words)
-            ids = [int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), "little", signed=True) if len(s) else None for s in sets]
+            ids = list(map(fingerprint, sets))
             prefixes = []
             for name, grams in zip(ids, sets):
                 prefixes.append(None if name is None or name in seen else first(grams).view(np.int64))
@@ -153,8 +158,11 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, words:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
-            packed = [s.tobytes() for s in shingle_sets(texts, words)]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(packed, pa.binary())], ["set_id", "shingles"])
+            found = shingle_sets(texts, words)
+            # Rows that repeat a document's id with another text have another set.
+            right = pa.array([fingerprint(s) == name for s, name in zip(found, batch.column("set_id").to_pylist())], pa.bool_())
+            packed = pa.array([s.tobytes() for s in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), packed], ["set_id", "shingles"]).filter(right)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text")
     made: list[str] = []
