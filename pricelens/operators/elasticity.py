@@ -101,15 +101,14 @@ DAY_KEYS = ["customer_category", "item_category", "txn_date"]
 def _sku_days(logged: DataFrame) -> DataFrame:
     """Per (customer category, item category, date, SKU): row count, sums of logs, first row, prices.
 
-    Rows are hashed on (customer category, item category, date), which serves
-    both this aggregation and the pair self-join on those keys.
+    Logs are taken relative to the SKU's mean of the month of year. Month
+    intercepts absorb that shift, and sums of squares of nearly constant prices
+    then lose nothing to rounding.
     """
-    return logged.repartition(*DAY_KEYS).groupBy(*DAY_KEYS, "sku").agg(
+    days = logged.repartition(*DAY_KEYS).groupBy(*DAY_KEYS, "sku").agg(
         F.count(F.lit(1)).alias("c"),
         F.sum("log_qty").alias("sy"),
-        F.sum(F.col("log_qty") * F.col("log_qty")).alias("syy"),
         F.sum("log_price").alias("sx"),
-        F.sum(F.col("log_price") * F.col("log_price")).alias("sxx"),
         F.min(F.struct(F.col("unit_price").alias("p"), F.col("sku_desc").alias("desc"))).alias("first"),
         (F.var_pop("log_qty") * F.count(F.lit(1))).alias("suu"),
         (F.var_pop("log_price") * F.count(F.lit(1))).alias("svv"),
@@ -117,6 +116,10 @@ def _sku_days(logged: DataFrame) -> DataFrame:
         F.max("unit_price").alias("pmax"),
         F.collect_set("unit_price").alias("prices"),
     )
+    of_month = Window.partitionBy("customer_category", "item_category", "sku", F.month("txn_date"))
+    means = {f"mean_{v}": F.sum(f"s{v}").over(of_month) / F.sum("c").over(of_month) for v in ("x", "y")}
+    centred = days.withColumns(means).withColumns({f"s{v}": F.col(f"s{v}") - F.col("c") * F.col(f"mean_{v}") for v in ("x", "y")})
+    return centred.withColumns({"sxx": F.col("svv") + F.col("sx") * F.col("sx") / F.col("c"), "syy": F.col("suu") + F.col("sy") * F.col("sy") / F.col("c")})
 
 
 def pair_days(logged: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ def pair_days(logged: DataFrame) -> DataFrame:
     a = days.select(
         "customer_category", "item_category", "txn_date",
         F.col("sku").alias("sku_a"), F.col("c").alias("ca"), F.col("sy").alias("sya"), F.col("syy").alias("syya"),
-        F.col("suu").alias("suu_a"), F.col("first").alias("first_a"),
+        F.col("suu").alias("suu_a"), F.col("mean_y").alias("mean_ya"), F.col("first").alias("first_a"),
     )
     b = days.select(
         "customer_category", "item_category", "txn_date",
@@ -178,8 +181,11 @@ def cross_price_elasticity(logged: DataFrame, min_obs_exclusive: int = 10) -> Da
         F.min(F.struct(F.col("txn_date").alias("d"), F.col("first_b.p").alias("p"), F.col("first_b.desc").alias("desc"))).alias("lb"),
         F.min("pmin_b").alias("pmin_b"),
         F.max("pmax_b").alias("pmax_b"),
+        F.first("mean_ya").alias("mean_ya"),
     )
-    moments = regression.month_moments_from_sums(sums, PAIR_KEYS, keep=["la", "lb", "pmin_b", "pmax_b"])
+    moments = regression.month_moments_from_sums(sums, PAIR_KEYS, keep=["la", "lb", "pmin_b", "pmax_b", "mean_ya"])
+    # R-squared also looks at how the months' means differ, so these are needed as they were.
+    moments = moments.withColumn("ybar_m", F.col("ybar_m") + F.col("mean_ya"))
     extra = [
         F.min("la").alias("la"),
         F.min("lb").alias("lb"),

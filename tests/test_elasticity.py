@@ -75,6 +75,24 @@ CROSS_SCHEMA = (
 )
 
 
+def test_cross_fit_with_hardly_varying_prices(spark):
+    rng = np.random.default_rng(3)
+    rows, xs, ys, months = [], [], [], []
+    for i in range(200):
+        d = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        price, qty = 7.0 + 1e-4 * float(rng.integers(0, 3)), float(round(rng.uniform(1, 30), 2))
+        # SKU 3 keeps one price all month; SKU 2 changes its price by a hundredth of a percent at most.
+        rows += [(d, 1, 3.3 + 0.1 * d.month, qty, "a"), (d, 2, price, 4.0 + i % 7, "b"), (d, 3, 1.7 + 0.3 * d.month, 2.0 + i % 5, "c")]
+        xs.append(math.log(price))
+        ys.append(math.log(qty))
+        months.append(d.month)
+    got = {(r["sku_a"], r["sku_b"]): r for r in elasticity.cross_price_elasticity(log_rows(spark, rows)).collect()}
+    assert set(got) == {(1, 2), (3, 2)}
+    x, y, m = map(np.array, (xs, ys, months))
+    dx, dy = (v - np.array([v[m == k].mean() for k in m]) for v in (x, y))
+    assert got[1, 2]["cross_elasticity"] == pytest.approx(dx @ dy / (dx @ dx), rel=1e-6)
+
+
 def gate_inputs(spark, forward_p, reverse_p):
     cross = spark.createDataFrame(
         [("RETAIL", "Raw", 1, 2, "a", "b", 20, 0.3, forward_p, 0.1), ("RETAIL", "Raw", 2, 1, "b", "a", 20, 0.4, reverse_p, 0.1)],
