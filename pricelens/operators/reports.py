@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.ordering import exact_quantiles
@@ -141,3 +141,37 @@ def histogram(values: DataFrame, value_col: str, measure: str, bins: int = 20) -
             F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         )
     )
+
+
+# Least lines per product, months of history and customers per category, and the
+# share of missing values to stay below, for elasticities to be worth estimating.
+LEAST_LINES, LEAST_MONTHS, LEAST_CUSTOMERS, MISSING_BELOW = 1000.0, 12.0, 100.0, 0.05
+AUDITED_COLUMNS = ["txn_date", "order_id", "customer_id", "customer_category", "sku", "sku_desc", "qty", "amount"]
+
+
+def data_readiness(lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each requirement on the typed ``lines`` and the cleaned ``sales`` per subject, and whether it is met."""
+
+    def checked(found: DataFrame, requirement: str, subject: Column, value: Column, threshold: float) -> DataFrame:
+        met = value < threshold if requirement == "missing_share" else value >= threshold
+        return found.select(
+            F.lit(requirement).alias("requirement"),
+            subject.cast("string").alias("subject"),
+            value.cast("double").alias("value"),
+            F.lit(threshold).alias("threshold"),
+            met.alias("met"),
+        )
+
+    products = lines.where("sku is not null").groupBy("sku").agg(F.count("*").alias("n"))
+    months = lines.agg(F.count_distinct(F.trunc("txn_date", "month")).alias("n"))
+    share = {c: F.coalesce(F.try_divide(F.count_if(F.col(c).isNull()), F.count("*")), F.lit(0.0)) for c in AUDITED_COLUMNS}
+    missing = lines.agg(*(value.alias(c) for c, value in share.items())).select(
+        F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("share")) for c in AUDITED_COLUMNS))).alias("column")
+    )
+    customers = sales.groupBy("item_category").agg(F.count_distinct("customer_id").alias("n"))
+    return (
+        checked(products, "transactions_per_product", F.col("sku"), F.col("n"), LEAST_LINES)
+        .unionAll(checked(months, "months_of_history", F.lit("all"), F.col("n"), LEAST_MONTHS))
+        .unionAll(checked(missing, "missing_share", F.col("column.name"), F.col("column.share"), MISSING_BELOW))
+        .unionAll(checked(customers, "customers_per_category", F.col("item_category"), F.col("n"), LEAST_CUSTOMERS))
+    )

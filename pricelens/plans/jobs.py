@@ -14,10 +14,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import clustering, cleaning, elasticity, feed, plan_reports, pricing, reports, segmentation
+from pricelens.operators import clustering, cleaning, cohorts, elasticity, feed, plan_reports, pricing, reports, segmentation
 from pricelens.plans import batch, incremental
 from pricelens.session import fresh_work_path, reliable_checkpoint
-from pricelens.sources import extracts, sinks, tables
+from pricelens.sources import csv_files, extracts, sinks, tables
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,27 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_and_read(extracts.quarantine(tables.txn_lines(spark, data_dir)), fresh_work_path(spark, "quarantine"))
 
 
+def load_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines of the delivered CSV files, repeats kept.
+
+    Files are parsed once, into a stored table of records. The line table, the
+    quarantine table and the list of rejected files are written beside it.
+    """
+    root = fresh_work_path(spark, "csv-extracts")
+    found = sinks.write_and_read(csv_files.read_records(tables.sales_extracts(spark, data_dir)), f"{root}/records")
+    sinks.write_table(csv_files.rejected_records(found), f"{root}/quarantine")
+    sinks.write_table(csv_files.rejected_files(found), f"{root}/rejected_files")
+    for row in spark.read.parquet(f"{root}/rejected_files").groupBy("reason").count().collect():
+        log.warning("CSV files rejected for %s: %d, listed in %s/rejected_files", row["reason"], row["count"], root)
+    return sinks.write_and_read(csv_files.accepted_lines(found), f"{root}/lines")
+
+
+def check_data_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether there is enough sales data, and complete enough, to estimate elasticities."""
+    lines = ingest_sales_files(spark, data_dir)
+    return reports.data_readiness(lines, cleaning.prepare_sales(lines, tables.sku_overrides(spark, data_dir)))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.ingest_lines(tables.txn_lines(spark, data_dir))
 
@@ -135,6 +156,11 @@ def approx_robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.approx_robust_scale(_rfm(spark, data_dir))
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue by month of first purchase."""
+    return cohorts.customer_cohorts(_sales(spark, data_dir))
+
+
 # ---------------------------------------------------------------- elasticity
 
 

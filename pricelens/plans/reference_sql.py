@@ -47,6 +47,8 @@ DEPENDS_ON = {
     "elasticity_histogram": [],
     "cross_elasticity_matrix": [],
     "elasticity_density": [],
+    "customer_cohorts": ["prepare_sales"],
+    "check_data_readiness": ["prepare_sales"],
 }
 
 

@@ -45,11 +45,21 @@ SKU_OVERRIDE_SCHEMA = T.StructType(
     ]
 )
 
+SALES_EXTRACT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_no", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS = {
     "txn_lines": RAW_LINE_SCHEMA,
     "elasticity_feed": ELASTICITY_FEED_SCHEMA,
     "price_scenarios": PRICE_SCENARIO_SCHEMA,
     "sku_overrides": SKU_OVERRIDE_SCHEMA,
+    "sales_extracts": SALES_EXTRACT_SCHEMA,
 }
 
 
@@ -83,3 +93,7 @@ def price_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_overrides(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sku_overrides")
+
+
+def sales_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sales_extracts")
