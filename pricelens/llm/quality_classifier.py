@@ -67,9 +67,13 @@ def indicators(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[np.ndarray, int]]:
-    """Features and label of up to ``per_class`` labelled documents of each class, chosen by a hash of their id."""
+    """Features and label of up to ``per_class`` labelled documents of each class, chosen by a hash of their id.
+
+    Labels without a document in ``docs`` are left out before the choice.
+    """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
     known = known.where("quality = other").select(F.col("doc_id").cast("long"), "quality")
+    known = known.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
     parts = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for q in (0, 1)]
     chosen = docs.sparkSession.createDataFrame([tuple(r) for p in parts for r in p.collect()], "doc_id long, quality int")
 
