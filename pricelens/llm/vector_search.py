@@ -27,6 +27,8 @@ MOST_LISTS = 4096
 COPIES = 4
 POST_RATIO = 1.15
 SEARCH_RATIO = 1.5
+LEAST_WIDTH = 64
+WIDTH_SHARE = 6
 SHARD_VECTORS = 20_000
 GRAPH_LINKS = 16
 
@@ -35,6 +37,7 @@ class Index(NamedTuple):
     centroids: np.ndarray  # unit vectors
     graph: np.ndarray  # the nearest centroids of each
     sizes: np.ndarray  # vectors posted to each list
+    different: np.ndarray  # different ids among them
     postings: DataFrame  # list, vec_id, embedding
 
 
@@ -131,10 +134,10 @@ def build_index(vectors: DataFrame) -> Index | None:
                 yield pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), moved.column("vec_id"), moved.column("embedding")], ["list", "vec_id", "embedding"])
 
     postings = stored(good.mapInArrow(post, "list int, vec_id long, embedding array<double>"), "posting-lists")
-    sizes = np.zeros(len(centroids), np.int64)
-    for row in postings.groupBy("list").count().collect():
-        sizes[row["list"]] = row["count"]
-    return Index(centroids, graph, sizes, postings)
+    sizes, different = np.zeros((2, len(centroids)), np.int64)
+    for to, size, ids in postings.groupBy("list").agg(F.count("*"), F.count_distinct("vec_id")).collect():
+        sizes[to], different[to] = size, ids
+    return Index(centroids, graph, sizes, different, postings)
 
 
 def walk(query: np.ndarray, centroids: np.ndarray, graph: np.ndarray, width: int) -> list[tuple[float, int]]:
@@ -160,39 +163,42 @@ def walk(query: np.ndarray, centroids: np.ndarray, graph: np.ndarray, width: int
 
 
 def chosen_lists(query: np.ndarray, index: tuple[np.ndarray, np.ndarray, np.ndarray], k: int, ratio: float, width: int) -> list[int]:
-    """The lists to search: centroids within ``ratio`` of the nearest, and more if these hold too few vectors."""
-    centroids, graph, sizes = index
+    """The lists to search: centroids within ``ratio`` of the nearest, and more if these hold too few different ids."""
+    centroids, graph, different = index
     found, lists, held = walk(query, centroids, graph, width), [], 0
     for d, c in found:
         if d > ratio * found[0][0] and held >= COPIES * (k + 1):
             break
         lists.append(c)
-        held += sizes[c]
+        held += different[c]
     return lists if held >= COPIES * (k + 1) else list(range(len(centroids)))
 
 
-def nearest(queries: DataFrame, index: Index | None, k: int = 5, ratio: float = SEARCH_RATIO, width: int = 64) -> DataFrame:
+def nearest(queries: DataFrame, index: Index | None, k: int = 5, ratio: float = SEARCH_RATIO, width: int | None = None) -> DataFrame:
     """query_id, rank from 1, vec_id and score of each query's ``k`` nearest vectors found.
 
     ``queries`` has vec_id and embedding; a vector is not compared with its own
     id. The score is the cosine of the original vectors in double precision,
     ties go to the smaller id, and unusable queries have no rows. Lists with
     many vectors are searched in shards, so that no task holds a whole one.
+    At most ``width`` lists are searched. Without clusters the neighbours are
+    spread over a share of all lists, so it is by default a sixth of them.
     """
     schema = "query_id long, vec_id long, score double"
     if index is None:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = index.centroids.shape[1]
-    sent = queries.sparkSession.sparkContext.broadcast((index.centroids, index.graph, index.sizes))
+    most = width or max(LEAST_WIDTH, len(index.centroids) // WIDTH_SHARE)
+    sent = queries.sparkSession.sparkContext.broadcast(((index.centroids, index.graph, index.different), index.sizes))
     asked = queries.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(usable() & (F.size("embedding") == size))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = sent.value[2]
+        known, sizes = sent.value
         for batch in batches:
             if not len(batch):
                 continue
             vectors = unit(batch.column("embedding").flatten().to_numpy().reshape(len(batch), size))
-            to = [(i, c, s) for i, v in enumerate(vectors) for c in chosen_lists(v, sent.value, k, ratio, width) for s in range(-(-int(sizes[c]) // SHARD_VECTORS))]
+            to = [(i, c, s) for i, v in enumerate(vectors) for c in chosen_lists(v, known, k, ratio, most) for s in range(-(-int(sizes[c]) // SHARD_VECTORS))]
             at, lists, shards = zip(*to)
             moved = batch.take(pa.array(at))
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int32()), pa.array(shards, pa.int32()), *moved.columns], ["list", "shard", "vec_id", "embedding"])
@@ -200,16 +206,19 @@ def nearest(queries: DataFrame, index: Index | None, k: int = 5, ratio: float =
     def compare(asking: pd.DataFrame, posted: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or posted.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        vectors, ids, found = np.stack(posted["embedding"]), posted["vec_id"].to_numpy(), []
+        posted = posted.sort_values("vec_id")
+        vectors, found = np.stack(posted["embedding"]), []
+        ids, first = np.unique(posted["vec_id"].to_numpy(), return_index=True)
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         for name, query in zip(asking["vec_id"], asking["embedding"]):
             score = np.einsum("ij,j->i", vectors, query) / (lengths * np.sqrt(np.einsum("j,j->", query, query)))
+            score = np.maximum.reduceat(score, first)
             others = np.flatnonzero(ids != name)
             if len(others) > k:
                 others = others[score[others] >= np.partition(score[others], -k)[-k]]
             best = others[np.lexsort((ids[others], -score[others]))][:k]
-            found.append(pd.DataFrame({"query_id": name, "vec_id": ids[best], "score": score[best]}))
-        return pd.concat(found)
+            found.append((np.full(len(best), name), ids[best], score[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     shards = F.element_at(F.lit([max(1, -(-int(s) // SHARD_VECTORS)) for s in index.sizes]), F.col("list") + 1)
     posted = index.postings.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards).cast("int"))
