@@ -39,6 +39,26 @@ SENTENCES = {
     "licensed under cc by 4 0": "cc-by-4-notice",
     "licensed under cc by sa 4 0": "cc-by-sa-4-notice",
     "all rights reserved": "all-rights-reserved",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
+    "the above copyright notice and this permission notice including the next paragraph shall be included in all copies or substantial portions of the software": "mit-condition",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "as-is",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-no-endorsement",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "0bsd-grant",
+    "this source code form is subject to the terms of the mozilla public license v": "mpl-2-notice",
+    "mozilla public license version 2 0": "mpl-2-title",
+    "apache license version 2 0 january 2004": "apache-2-title",
+    "apache license version 2 0 january 2004 http www apache org licenses": "apache-2-title",
+    "apache license version 2 0 january 2004 https www apache org licenses": "apache-2-title",
+    "this is free and unencumbered software released into the public domain": "unlicense-grant",
+    "this library is free software": "free-software",
+    "gnu general public license version 2 june 1991": "gpl-2-title",
+    "gnu general public license version 3 29 june 2007": "gpl-3-title",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl-2.1-title",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl-3-title",
+    "gnu affero general public license version 3 19 november 2007": "agpl-3-title",
+    "either version 2 1 of the license or at your option any later version": "version-2.1-or-later",
 }
 #: Licences by the sentence identifiers that must follow each other, in the order they are tried.
 RULES = [
@@ -56,7 +76,31 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
     ("CC-BY-4.0", ["cc-by-4-notice"]),
     ("All-Rights-Reserved", ["all-rights-reserved"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("MPL-2.0", ["mpl-2-notice"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("Apache-2.0", ["apache-2-title"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("GPL-2.0-only", ["gpl-2-title"]),
+    ("GPL-3.0-only", ["gpl-3-title"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-title"]),
+    ("LGPL-3.0-only", ["lgpl-3-title"]),
+    ("AGPL-3.0-only", ["agpl-3-title"]),
 ]
+# The GNU notices have the version after a semicolon, as a sentence of its own, or after a comma.
+for _name, _title, _versions in [("GPL", "general", ["2", "3"]), ("LGPL", "lesser general", ["2.1", "3"]), ("AGPL", "affero general", ["3"])]:
+    _terms = f"you can redistribute it and or modify it under the terms of the gnu {_title} public license as published by the free software foundation"
+    SENTENCES[_terms] = f"{_name.lower()}-terms"
+    for _version in _versions:
+        _whole = f"{_name.lower()}-{_version}-or-later"
+        SENTENCES[f"{_terms} either version {_version.replace('.', ' ')} of the license or at your option any later version"] = _whole
+        for _start in (["free-software"], []):
+            for _rest in ([f"{_name.lower()}-terms", f"version-{_version}-or-later"], [_whole]):
+                RULES.append((f"{_name}-{_version if '.' in _version else _version + '.0'}-or-later", _start + _rest))
+RULES.sort(key=lambda rule: -len(rule[1]))
+#: The BSD licences name their holder in this sentence.
+HOLDER = re.compile(r"^neither the names? of .+ nor the names of (?:its|their|any|the) contributors")
 SENTENCE_END = re.compile(r"[.;:!?]+(?:\s+|$)|\n\s*\n")
 NOT_WORD = re.compile(r"[^a-z0-9]+")
 LINE_MARK = re.compile(r"\n[ \t]*(?:#+|//+|\*+|--+)?[ \t]*")
@@ -65,7 +109,8 @@ SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]+)")
 
 
 def plain(sentence: str) -> str:
-    return NOT_WORD.sub(" ", sentence.lower()).strip()
+    """Lower case, words only, and any holder's name as in the licence's template."""
+    return HOLDER.sub("neither the name of the copyright holder nor the names of its contributors", NOT_WORD.sub(" ", sentence.lower()).strip())
 
 
 def licence_sentences(text: str) -> list[str]:
