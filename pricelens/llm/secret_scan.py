@@ -18,13 +18,19 @@ from pyspark.sql import functions as F
 from pricelens.llm.stages import shuffles_dropped
 from pricelens.llm.words import text_blocks
 
-RULES_VERSION = 1
+RULES_VERSION = 2
+#: The rest of a private key after its first line: up to the matching last line, or without one all lines of base64.
+KEY_REST = (
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])+(?:Proc-Type|DEK-Info):\x20*[^\s\\]+)*(?:(?:\s|\\[nr])+[A-Za-z0-9+/]{16,}={0,2})*"
+    r"(?:(?<=[A-Za-z0-9+/]{64})\x20*(?:\r?\n|(?:\\r)?\\n)\x20*(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{4})(?=\x20*(?:[\r\n\\\"']|$)))?)"
+)
 #: (kind, pattern, group whose length counts, least length, texts of which one is in every match once in lower case)
 RULES = [
     ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, ["passw", "secret", "token", "api"]),
     ("access", r"AKIA[A-Z0-9]+", 0, 20, ["akia"]),
     ("hex", r"[0-9a-f]+", 0, 24, []),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0, ["private key-----"]),
+    ("private_key", r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----" + KEY_REST, 0, 0, ["private key-----"]),
     ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 0, ["eyj"]),
     ("host_token", r"(?:gh[pousr]_|glpat-|xox[abprs]-)[A-Za-z0-9_-]+", 0, 20, ["ghp_", "gho_", "ghu_", "ghs_", "ghr_", "glpat-", "xox"]),
     ("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]+:[^\s:/@]+@", 0, 0, ["://"]),
