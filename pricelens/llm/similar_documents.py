@@ -153,20 +153,28 @@ def often_enough(meetings: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar; ``members`` names a document of each set."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(members, "set_id")
+    """Those of the pairs (a, b) whose whole sets are similar.
+
+    ``members`` names a document of each set; sets that only documents without
+    an id have are sought among all of these.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
             found = shingle_sets(texts, words)
+            names = list(map(fingerprint, found))
             # Rows that repeat a document's id with another text have another set.
-            right = pa.array([fingerprint(s) == name for s, name in zip(found, batch.column("set_id").to_pylist())], pa.bool_())
+            right = pa.array([name is not None and asked in (None, name) for name, asked in zip(names, batch.column("set_id").to_pylist())], pa.bool_())
             packed = pa.array([s.tobytes() for s in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), packed], ["set_id", "shingles"]).filter(right)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), packed], ["set_id", "shingles"]).filter(right)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    named = texts.join(wanted.join(members, "set_id"), "doc_id").select("set_id", "text").mapInArrow(sets, "set_id long, shingles binary")
+    nameless = texts.where("doc_id is null").select(F.lit(None).cast("long").alias("set_id"), "text").mapInArrow(sets, "set_id long, shingles binary")
+    nameless = nameless.join(wanted.join(members, "set_id", "left_anti"), "set_id", "left_semi")
     made: list[str] = []
-    whole = stored(texts.mapInArrow(sets, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-sets", made)
+    whole = stored(named.unionAll(nameless).dropDuplicates(["set_id"]), "shingle-sets", made)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +202,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
     a group of its own, also if it repeats. Rows that repeat a document stay.
     """
     prefixes = stored(shingle_prefixes(docs, words, percent, frequent), "shingle-prefixes")
-    members = prefixes.where("prefix is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    members = prefixes.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     lists = inverted_lists(prefixes, percent)
 
     def side(name: str, first: str = "") -> list[Column]:
