@@ -1,32 +1,35 @@
 """A Katz backoff language model over words, learned from and applied to whole corpora.
 
-The probability of a word after another comes from how often the pair was seen,
-reduced by the Good-Turing estimate; what the reductions free goes to the words
-not seen there, in proportion to their own probability:
-
-    P(w | h) = d(r) * r / (count(h) + 1)    if the pair was seen r >= 2 times
-             = weight(h) * P(w)             otherwise
-    P(w)     = (count(w) + 1) / (all words + different words + 1)
-
-weight(h) makes the probabilities after h sum to exactly 1, with one share of
-P for all unknown words. Pairs seen once count as unseen. Words and pairs are
-named by 64-bit fingerprints of their lower-case text.
-
-A text's score is the sum over its tokens of log P(w) + log weight(h), and for
-each seen pair of the difference that the upper line makes. So the model is one
-table of additive terms by word and by pair, spread over the cluster; texts look
-up the most frequent terms in place and join the others.
+The probability of a word after the two before it comes from how often the
+three were seen together, reduced by the Good-Turing estimate; what the
+reductions free goes to the words not seen there, in proportion to their
+probability after one word, which backs off to that of the word alone:
+
+    P(w | g h) = d(r) * r / (count(g h) + 1)   if the three words were seen r times
+               = weight(g h) * P(w | h)        otherwise
+    P(w | h)   = d(r) * r / (count(h) + 1)     if the pair was seen r times
+               = weight(h) * P(w)              otherwise
+    P(w)       = (count(w) + 1) / (all words + different words + 1)
+
+The weights make the probabilities after each context sum to exactly 1, with
+one share of P for all unknown words. A context never seen has weight 1. Words
+and runs of words are named by 64-bit fingerprints of their lower-case text.
+
+A text's score is the sum over its tokens of log P(w) + log weight(h) + log
+weight(g h), and for each seen run of the difference that its upper line makes.
+So the model is one table of additive terms by word and by run, spread over the
+cluster; texts look up the most frequent terms in place and join the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.stages import remove, stored
@@ -35,13 +38,13 @@ from pricelens.llm.words import mix, text_blocks, word_hashes
 START, END = 0x5354415254, 0x454E44
 DISCOUNTED = 5
 FREQUENT_TERMS = 1 << 18
-FILTER_BITS = 1 << 27
 CHUNK_TOKENS = 1 << 22
+BATCH_ROWS = 1 << 17
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Model(NamedTuple):
-    terms: DataFrame  # key, base, score, times: of words with base, of pairs without
+    terms: DataFrame  # key, base, score, times: of words with base, of runs of words without
     tokens: int
     different: int
     start_weight: float  # log10
@@ -58,11 +61,24 @@ def pair_keys(history: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(history * MIXER + token)
 
 
-def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(history, token) of many texts together, so that repeats are summed before they travel."""
+def word_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """(text, key, context, shorter, triple) of all runs of two and three tokens.
+
+    ``context`` names the run without its last token, ``shorter`` that without its first.
+    """
+    owner, history, token = token_pairs(texts)
+    pairs = pair_keys(history, token)
+    third = np.flatnonzero(owner[1:] == owner[:-1]) + 1
+    triples = owner[third], pair_keys(pairs[third - 1], token[third]), pairs[third - 1], pairs[third]
+    joined = map(np.concatenate, zip((owner, pairs, history, token), triples))
+    return *joined, np.arange(len(owner) + len(third)) >= len(owner)
+
+
+def in_chunks(batches: Iterator[pa.RecordBatch], parts: Callable[[list[bytes]], tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """What ``parts`` finds in many texts together, so that repeats are summed before they travel."""
     waiting, size = [], 0
     for _, texts in text_blocks(batches):
-        waiting.append(token_pairs(texts)[1:])
+        waiting.append(parts(texts))
         size += len(waiting[-1][0])
         if size >= CHUNK_TOKENS:
             yield tuple(map(np.concatenate, zip(*waiting)))
@@ -75,65 +91,30 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """key and times of every word, the end of a text included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in in_chunks(batches):
+        for _, _, tokens in in_chunks(batches, token_pairs):
             words, times = np.unique(tokens, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["key", "times"])
 
     return docs.select("text").mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """Pairs seen twice or more, and per bucket a summary of all pairs.
-
-    Pairs travel packed, as one row per chunk of texts and bucket of pairs, and
-    each chunk has a pair once. Rows with a pair have key, history, word and
-    times; a summary has bucket, seen (how many pairs occur once, twice ... six
-    times) and the bucket's part of a bit filter of the pairs kept.
-    """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def run_counts(docs: DataFrame) -> DataFrame:
+    """key, context, shorter, triple and times of every run of two or three tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for history, token in in_chunks(batches):
-            keys, at, times = np.unique(pair_keys(history, token), return_index=True, return_counts=True)
-            order = np.lexsort((history[at], keys % np.uint64(buckets)))
-            cut = np.searchsorted((keys % np.uint64(buckets))[order], np.arange(buckets + 1).astype(np.uint64))
-            at, times = at[order], times[order].astype(np.uint32)
-            packed = [[c[a:b].tobytes() for a, b in zip(cut, cut[1:])] for c in (history[at], token[at], times)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), *(pa.array(p, pa.binary()) for p in packed)], ["bucket", "history", "word", "times"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple]] = {}
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                parts.setdefault(row[0], []).append(row[1:])
-        while parts:
-            bucket, rows = parts.popitem()
-            history, word, times = (np.frombuffer(b"".join(c), kind) for c, kind in zip(zip(*rows), (np.uint64, np.uint64, np.uint32)))
-            keys, at, which = np.unique(pair_keys(history, word), return_index=True, return_inverse=True)
-            total = np.bincount(which, times, len(keys)).astype(np.int64)
-            kept = total > 1
-            bits = np.zeros(FILTER_BITS // buckets, bool)
-            bits[filter_places(keys[kept], buckets)[1]] = True
-            columns = [keys[kept].view(np.int64), history[at[kept]].view(np.int64), word[at[kept]].view(np.int64), total[kept]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(pa.nulls(int(kept.sum()), t) for t in (pa.int32(), pa.list_(pa.int64()), pa.binary()))], names)
-            summary = [[bucket], [np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist()], [np.packbits(bits).tobytes()]]
-            yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(4)), *map(pa.array, summary, (pa.int32(), pa.list_(pa.int64()), pa.binary()))], names)
-
-    names = ["key", "history", "word", "times", "bucket", "seen", "filter"]
-    packed = docs.select("text").mapInArrow(count, "bucket int, history binary, word binary, times binary")
-    return packed.repartition(buckets, "bucket").mapInArrow(merge, "key long, history long, word long, times long, bucket int, seen array<long>, filter binary")
-
-
-def filter_places(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket, bit in its part of the filter) of each key."""
-    bucket = (keys % np.uint64(buckets)).astype(np.int64)
-    return bucket, ((keys >> np.uint64(20)) % np.uint64(FILTER_BITS // buckets)).astype(np.int64)
+        for _, keys, context, shorter, triple in in_chunks(batches, word_runs):
+            keys, at, times = np.unique(keys, return_index=True, return_counts=True)
+            columns = [keys.view(np.int64), context[at].view(np.int64), shorter[at].view(np.int64), triple[at], times]
+            yield from pa.Table.from_arrays([*map(pa.array, columns)], ["key", "context", "shorter", "triple", "times"]).to_batches(BATCH_ROWS)
+
+    counted = docs.select("text").mapInArrow(count, "key long, context long, shorter long, triple boolean, times long")
+    return counted.groupBy("key", "context", "shorter", "triple").agg(F.sum("times").alias("times"))
 
 
 def discounts(seen: list[int]) -> list[float]:
     """What share of a count of 1, 2 ... 5 to keep, by Good-Turing with Katz's correction; larger counts are kept whole.
 
-    ``seen`` has the number of pairs that occur once, twice ... six times. Where
+    ``seen`` has the number of runs that occur once, twice ... six times. Where
     these are too irregular to give a share between 0 and 1, the nearest share
     that leaves something on either side is taken.
     """
@@ -146,47 +127,56 @@ def discounts(seen: list[int]) -> list[float]:
     return shares
 
 
-class Fitted(NamedTuple):
-    model: Model
-    filter: np.ndarray  # a row of packed bits per bucket
+def backed_off(runs: DataFrame, shorter: DataFrame, after: DataFrame, name: str, made: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(runs with key, log, score and times; weights with context and weight) of runs of one length.
 
-
-def fit(docs: DataFrame) -> Fitted:
+    ``shorter`` has the log-probability of each run without its first token,
+    ``after`` how often each context was seen. ``score`` is what a seen run adds
+    to the weight of its context and the log-probability of the shorter run.
+    """
+    often = {r.times: r["count"] for r in runs.where(F.col("times") <= DISCOUNTED + 1).groupBy("times").count().collect()}
+    shares = discounts([often.get(r, 0) for r in range(1, DISCOUNTED + 2)])
+    share = F.element_at(F.array(*map(F.lit, [*shares, 1.0])), F.least("times", F.lit(DISCOUNTED + 1)).cast("int"))
+    known = stored(runs.select("key", "context", "shorter", "times", (share * F.col("times")).alias("reduced")).join(shorter, "shorter").drop("shorter"), f"{name}-counts", made)
+    sums = known.groupBy("context").agg(F.sum("reduced").alias("seen"), F.sum(F.pow(F.lit(10.0), "shorter_log")).alias("shorter_seen"))
+    weight = F.log10((1 - F.col("seen") / (F.col("after") + 1)) / (1 - F.col("shorter_seen")))
+    weights = stored(sums.join(after, "context").select("context", "after", weight.alias("weight")), f"{name}-weights", made)
+    log = F.log10(F.col("reduced") / (F.col("after") + 1))
+    scored = known.join(weights, "context").select("key", log.alias("log"), (log - F.col("weight") - F.col("shorter_log")).alias("score"), "times")
+    return stored(scored, f"{name}-scores", made), weights.select("context", "weight")
+
+
+def fit(docs: DataFrame) -> Model:
     """Learn from the texts of ``docs``; a null text is an end alone. An empty table knows no word."""
     made: list[str] = []
     words = stored(word_counts(docs), "word-counts", made)
-    pairs = stored(pair_counts(docs), "pair-counts", made)
+    runs = stored(run_counts(docs), "run-counts", made)
     size = words.agg(F.sum("times"), F.count("*"), F.sum(F.when(F.col("key") == END, F.col("times")))).first()
     tokens, different, texts = (x or 0 for x in size)
-    summaries = sorted(pairs.where("bucket is not null").select("bucket", "seen", "filter").collect())
-    shares = discounts(np.sum([s.seen for s in summaries] or [[0] * (DISCOUNTED + 1)], axis=0).tolist())
 
     words = words.withColumn("base", F.log10((F.col("times") + 1) / F.lit(float(tokens + different + 1))))
-    reduced = F.element_at(F.array(*map(F.lit, [*shares, 1.0])), F.least("r", F.lit(DISCOUNTED + 1)).cast("int")) * F.col("r")
-    kept = pairs.where("key is not null").withColumnRenamed("times", "r").select("key", "history", "word", "r", reduced.alias("reduced"))
-    kept = kept.join(words.select(F.col("key").alias("word"), "base"), "word")
-    known = words.select(F.col("key").alias("history"), F.col("times").alias("after"))
-    known = known.unionAll(docs.sparkSession.createDataFrame([(START, int(texts))], "history long, after long"))
-    sums = kept.groupBy("history").agg(F.sum("reduced").alias("reduced"), F.sum(F.pow(F.lit(10.0), "base")).alias("base"))
-    weight: Column = F.log10((1 - F.col("reduced") / (F.col("after") + 1)) / (1 - F.col("base")))
-    weights = stored(sums.join(known, "history").select("history", "after", weight.alias("weight")), "history-weights", made)
-
-    gain = F.log10(F.col("reduced") / (F.col("after") + 1)) - F.col("weight") - F.col("base")
-    pair_terms = kept.join(weights, "history").select("key", F.lit(None).cast("double").alias("base"), gain.alias("score"), F.col("r").alias("times"))
-    word_terms = words.join(weights.select(F.col("history").alias("key"), "weight"), "key", "left").select("key", "base", (F.col("base") + F.coalesce("weight", F.lit(0.0))).alias("score"), "times")
-    start = weights.where(F.col("history") == START).select("weight").first()
-    terms = stored(word_terms.unionAll(pair_terms), "model-terms")
+    after = words.select(F.col("key").alias("context"), F.col("times").alias("after"))
+    after = after.unionAll(docs.sparkSession.createDataFrame([(START, int(texts))], "context long, after long"))
+    pairs, word_weights = backed_off(runs.where("not triple"), words.select(F.col("key").alias("shorter"), F.col("base").alias("shorter_log")), after, "pair", made)
+    after = pairs.select(F.col("key").alias("context"), F.col("times").alias("after"))
+    triples, pair_weights = backed_off(runs.where("triple"), pairs.select(F.col("key").alias("shorter"), F.col("log").alias("shorter_log")), after, "triple", made)
+
+    def with_weight(table: DataFrame, weights: DataFrame, base: str, score: str) -> DataFrame:
+        joined = table.join(weights.withColumnRenamed("context", "key"), "key", "left")
+        return joined.select("key", F.expr(base).alias("base"), (F.col(score) + F.coalesce("weight", F.lit(0.0))).alias("score"), "times")
+
+    terms = with_weight(words, word_weights, "base", "base").unionAll(with_weight(pairs, pair_weights, "cast(null as double)", "score"))
+    terms = stored(terms.unionAll(triples.select("key", F.lit(None).cast("double").alias("base"), "score", "times")), "model-terms")
+    start = word_weights.where(F.col("context") == START).first()
     remove(docs.sparkSession, made)
-    bits = np.stack([np.frombuffer(s.filter, np.uint8) for s in summaries]) if summaries else np.zeros((1, FILTER_BITS // 8), np.uint8)
-    return Fitted(Model(terms, tokens, different, start.weight if start else 0.0), bits)
+    return Model(terms, tokens, different, start.weight if start else 0.0)
 
 
-def score_documents(docs: DataFrame, fitted: Fitted) -> DataFrame:
+def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score (by P(w) alone) and score of every row, both log10.
 
     An empty or null text is scored for its end. Repeated rows and ids stay apart.
     """
-    model = fitted.model
     unknown = -float(np.log10(model.tokens + model.different + 1))
 
     def most_frequent(kind: str) -> tuple[np.ndarray, ...]:
@@ -197,7 +187,7 @@ def score_documents(docs: DataFrame, fitted: Fitted) -> DataFrame:
 
     end = model.terms.where((F.col("key") == END) & F.col("base").isNotNull()).select("base").first()
     always = (end.base if end else unknown, int(end is not None), model.start_weight)
-    sent = docs.sparkSession.sparkContext.broadcast((most_frequent("base is not null"), most_frequent("base is null"), fitted.filter))
+    sent = docs.sparkSession.sparkContext.broadcast((most_frequent("base is not null"), most_frequent("base is null")))
     names = ["row", "doc_id", "key", "is_word", "times", "n_tokens", "known", "base", "score"]
 
     def find(keys: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,12 +197,12 @@ def score_documents(docs: DataFrame, fitted: Fitted) -> DataFrame:
         return at, among[at] == keys
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (words, word_base, word_score), (pairs, _, pair_score), bits = sent.value
+        (words, word_base, word_score), (runs, _, run_score) = sent.value
         first = TaskContext.get().partitionId() << 33
         for batch, texts in text_blocks(batches):
             n = len(texts)
-            owner, history, token = token_pairs(texts)
-            keys = pair_keys(history, token)
+            owner, _, token = token_pairs(texts)
+            run_owner, keys, *_ = word_runs(texts)
             n_tokens = np.bincount(owner, minlength=n)
             inner = np.flatnonzero(np.arange(len(owner)) != np.cumsum(n_tokens)[owner] - 1)
             at, known = find(token[inner], words)
@@ -220,12 +210,10 @@ def score_documents(docs: DataFrame, fitted: Fitted) -> DataFrame:
             base = np.bincount(of, word_base[seen], n) + always[0]
             score = np.bincount(of, word_score[seen], n) + always[0] + always[2]
             n_known = np.bincount(of, minlength=n) + always[1]
-            at, paired = find(keys, pairs)
-            score += np.bincount(owner[paired], pair_score[at[paired]], n)
-            bucket, place = filter_places(keys, len(bits))
-            maybe = ~paired & ((bits[bucket, place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1) > 0)
+            at, found = find(keys, runs)
+            score += np.bincount(run_owner[found], run_score[at[found]], n)
 
-            rest = [(owner[inner][~known], token[inner][~known], True), (owner[maybe], keys[maybe], False)]
+            rest = [(owner[inner][~known], token[inner][~known], True), (run_owner[~found], keys[~found], False)]
             rows = [[np.arange(n), np.zeros(n, np.uint64), np.zeros(n, bool), np.zeros(n, np.int64), n_tokens, n_known, base, score]]
             for text, key, is_word in rest:
                 nothing = np.zeros(len(key), np.int64)

@@ -80,10 +80,10 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by a checksum of the id, is held out from learning."""
     docs = documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    fitted = backoff_model.fit(docs.where(~held_out))
-    scored = backoff_model.score_documents(docs, fitted)
+    model = backoff_model.fit(docs.where(~held_out))
+    scored = backoff_model.score_documents(docs, model)
     return scored.select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(fitted.model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
