@@ -21,7 +21,7 @@ from pricelens.llm.words import text_blocks
 RULES_VERSION = 2
 #: The rest of a private key after its first line: up to the matching last line, or without one all lines of base64.
 KEY_REST = (
-    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----BEGIN )[^-]*+)*?-----END \1PRIVATE KEY-----"
     r"|(?:(?:\s|\\[nr])+(?:Proc-Type|DEK-Info):\x20*[^\s\\]+)*(?:(?:\s|\\[nr])+[A-Za-z0-9+/]{16,}={0,2})*"
     r"(?:(?<=[A-Za-z0-9+/]{64})\x20*(?:\r?\n|(?:\\r)?\\n)\x20*(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{4})(?=\x20*(?:[\r\n\\\"']|$)))?)"
 )
