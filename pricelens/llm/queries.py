@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import backoff_model, license_scan, packing, quality_classifier, quality_rules, secret_scan, similar_documents, tokens, vector_search
+from pricelens.llm import backoff_model, license_scan, lsh_forest, packing, quality_classifier, quality_rules, secret_scan, similar_documents, tokens, vector_search
 from pricelens.session import fresh_work_path
 
 
@@ -76,6 +76,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents.similar_groups(documents(spark, data_dir))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one to keep."""
+    return lsh_forest.near_duplicates(documents(spark, data_dir))
+
+
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by a checksum of the id, is held out from learning."""
     docs = documents(spark, data_dir)
