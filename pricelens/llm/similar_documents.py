@@ -10,13 +10,17 @@ kept, and the rest of their shingles is looked up by binary search.
 
 Equal sets count as one. Candidates are first sought between each list's
 members and its first member only, which joins most near copies without
-listing their pairs; then between members that are still in different groups.
+listing their pairs. Then those that are still in different groups are sought:
+short lists are merged; members of a long list are told apart by what
+distinguishes them from its first member (see ``set_links``), as merging it
+would take time that grows with the square of its length. Pairs that meet in
+any long list are found there, all others meet in short lists only.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +28,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import component_roots
+from pricelens.llm.set_links import fingerprint, links_in_crowds, similar_pairs
 from pricelens.llm.stages import remove, stored
 from pricelens.llm.words import shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 FREQUENT_SHINGLES = 1 << 19
+SHORT_LIST = 32
 
 
 def frequent_shingles(docs: DataFrame, words: int, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,11 +71,6 @@ def frequent_shingles(docs: DataFrame, words: int, most: int) -> tuple[np.ndarra
     return shingles[order], order
 
 
-def fingerprint(shingles: np.ndarray) -> int | None:
-    """The name of a set of shingles; an empty set has none."""
-    return int.from_bytes(hashlib.blake2b(shingles, digest_size=8).digest(), "little", signed=True) if len(shingles) else None
-
-
 def shingle_prefixes(docs: DataFrame, words: int, percent: int, most: int) -> DataFrame:
     """doc_id, n (size of the set), set_id (its fingerprint) and the first shingles in the common order.
 
@@ -152,47 +153,6 @@ def often_enough(meetings: DataFrame, percent: int) -> DataFrame:
     return counted.where(F.col("shared") + unlisted >= needed(percent)).select("a", "b")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar.
-
-    ``members`` names a document of each set; sets that only documents without
-    an id have are sought among all of these.
-    """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches):
-            found = shingle_sets(texts, words)
-            names = list(map(fingerprint, found))
-            # Rows that repeat a document's id with another text have another set.
-            right = pa.array([name is not None and asked in (None, name) for name, asked in zip(names, batch.column("set_id").to_pylist())], pa.bool_())
-            packed = pa.array([s.tobytes() for s in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), packed], ["set_id", "shingles"]).filter(right)
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    named = texts.join(wanted.join(members, "set_id"), "doc_id").select("set_id", "text").mapInArrow(sets, "set_id long, shingles binary")
-    nameless = texts.where("doc_id is null").select(F.lit(None).cast("long").alias("set_id"), "text").mapInArrow(sets, "set_id long, shingles binary")
-    nameless = nameless.join(wanted.join(members, "set_id", "left_anti"), "set_id", "left_semi")
-    made: list[str] = []
-    whole = stored(named.unionAll(nameless).dropDuplicates(["set_id"]), "shingle-sets", made)
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                short, long = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
-                at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-                both = int((long[at] == short).sum())
-                keep.append(100 * both >= percent * (len(short) + len(long) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    sides = pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-    sides = sides.join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-    similar = stored(sides.select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"), "similar-pairs")
-    remove(docs.sparkSession, made)
-    return similar
-
-
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, frequent: int = FREQUENT_SHINGLES) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest document id of its group, for every row.
 
@@ -212,15 +172,21 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = S
     links = similar_pairs(stored(with_first.select("a", "b").distinct(), "pairs"), docs, members, words, percent)
     roots = component_roots(links)
 
-    grouped = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     of_list = Window.partitionBy("shingle")
-    mixed = grouped.withColumns({"low": F.min("root").over(of_list), "high": F.max("root").over(of_list)}).where("low < high")
-    one = mixed.select("shingle", F.col("root").alias("root_a"), *side("a"))
-    other = mixed.select("shingle", F.col("root").alias("root_b"), *side("b"))
+    others = lists.where("set_id != first_set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    spread = {"low": F.min("root").over(of_list), "high": F.max("root").over(of_list), "length": F.count("*").over(of_list)}
+    mixed = stored(others.withColumns(spread).where("low < high").drop("low", "high"), "mixed-lists")
+    short = mixed.where(F.col("length") <= SHORT_LIST)
+    one = short.select("shingle", F.col("root").alias("root_a"), *side("a"))
+    other = short.select("shingle", F.col("root").alias("root_b"), *side("b"))
     meetings = one.join(other, "shingle").where((F.col("root_a") < F.col("root_b")) & can_reach(percent))
     apart = stored(often_enough(meetings, percent), "pairs")
-    if not apart.isEmpty():
-        roots = component_roots(links.unionAll(similar_pairs(apart, docs, members, words, percent)))
+    crowds = stored(mixed.where(F.col("length") > SHORT_LIST).select(F.col("first_set_id").alias("hub"), "set_id", "root").distinct(), "crowds")
+    later = [] if apart.isEmpty() else [similar_pairs(apart, docs, members, words, percent)]
+    if not crowds.isEmpty():
+        later.append(links_in_crowds(crowds, docs, members, words, percent))
+    if later:
+        roots = component_roots(reduce(DataFrame.unionAll, later, links))
 
     named = prefixes.select("doc_id", "n", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
