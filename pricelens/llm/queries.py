@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import backoff_model, license_scan, lsh_forest, packing, quality_classifier, quality_rules, secret_scan, similar_documents, tokens, vector_search
+from pricelens.llm import backoff_model, license_scan, lexical_search, lsh_forest, packing, quality_classifier, quality_rules, secret_scan, similar_documents, token_alignment, tokens, vector_search
 from pricelens.session import fresh_work_path
 
 
@@ -81,6 +81,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsh_forest.near_duplicates(documents(spark, data_dir))
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return token_alignment.align_documents(documents(spark, data_dir), os.environ["TOKENIZER_DIR"])
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark text best by their terms."""
+    return lexical_search.rank_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by a checksum of the id, is held out from learning."""
     docs = documents(spark, data_dir)

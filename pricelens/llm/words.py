@@ -67,22 +67,23 @@ def _weights(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[size]
 
 
-def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: list[bytes], gaps: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(raw, bounds, starts, ends): the joined bytes, and where each word starts and ends in them.
 
     The words of text i are those from ``bounds[i]`` to ``bounds[i + 1]``.
+    ``gaps`` tells for each byte whether it lies between words; the space must.
     """
     raw = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
-    gap = _GAP[raw]
+    gap = gaps[raw]
     edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     first = np.cumsum([1] + [len(t) + 1 for t in texts])
     return raw, np.searchsorted(starts, first), starts, ends
 
 
-def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], lower: bool = False, gaps: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray]:
     """(bounds, hashes) of the words; with ``lower``, A to Z count as a to z."""
-    raw, bounds, starts, ends = word_spans(texts)
+    raw, bounds, starts, ends = word_spans(texts, gaps)
     up, down = _weights(len(raw) + 1)
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((_LOWER if lower else _SAME)[raw] * up[: len(raw)], out=total[1:])
