@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +58,33 @@ def equal_width_bin_left_closed(x: Column, lo: Column, width: Column, n: int) ->
         .otherwise(F.least(F.floor((x - lo) / width) + F.lit(1), F.lit(n)))
         .cast("int")
     )
+
+
+def _special(function: str, *arguments: Column) -> Column:
+    """A static function of commons-math3's ``special`` package."""
+    owner, name = function.split(".")
+    return F.reflect(F.lit(f"org.apache.commons.math3.special.{owner}"), F.lit(name), *arguments).cast("double")
+
+
+def chi_square_upper_p(x: Column, df: Column) -> Column:
+    """Probability that a chi-square variable with ``df`` degrees of freedom exceeds x."""
+    return _special("Gamma.regularizedGammaQ", df.cast("double") / F.lit(2.0), F.greatest(x.cast("double"), F.lit(0.0)) / F.lit(2.0))
+
+
+def t_critical(df: Column, alpha: float = 0.05) -> Column:
+    """The value that a Student t variable exceeds in size with probability ``alpha``, at most 0.3.
+
+    Newton steps on the two-sided tail. It falls and flattens, so steps from
+    the left never pass the root; the slowest case, df = 1, takes about ten.
+    """
+    v = df.cast("double")
+    log_scale = _special("Gamma.logGamma", (v + 1) / 2) - _special("Gamma.logGamma", v / 2) - F.log(v * F.lit(math.pi)) / 2
+
+    def step(state: Column, _: Column) -> Column:
+        t, scale, n = state["t"], state["scale"], state["n"]
+        tail = t_two_sided_p(n / (n + t * t), n)
+        density = F.exp(scale - (n + 1) / 2 * F.log1p(t * t / n))
+        return F.struct((t + (tail - alpha) / (2 * density)).alias("t"), scale.alias("scale"), n.alias("n"))
+
+    start = F.struct(F.lit(1.0).alias("t"), log_scale.alias("scale"), v.alias("n"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(30)), start, step, lambda state: state["t"])

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.ordering import with_global_index
+from pricelens.operators.pricing import cross_sums
 from pricelens.operators.reports import histogram
 
+STRESS_FACTORS = (0.5, 0.75, 1.0, 1.25, 1.5)
+
 
 def _pct(new: Column, old: Column) -> Column:
     return F.when(old <= 0, F.lit(0.0)).otherwise(F.lit(100.0) * (new - old) / old)
@@ -157,3 +162,28 @@ def scenario_revenue_summary(scenarios: DataFrame, sweep: DataFrame, baseline_id
         F.when(valid, _pct(F.col("optimized_revenue"), F.col("original_revenue"))).alias("revenue_change_pct"),
         F.when(valid, F.col("optimized_revenue") - base_opt).alias("vs_baseline"),
     )
+
+
+def stress_test(baseline: DataFrame, edges: DataFrame, chosen: DataFrame, factors: Sequence[float] = STRESS_FACTORS) -> DataFrame:
+    """Revenue of chosen prices under weaker and stronger reactions, a row for each pair of factors.
+
+    ``own_factor`` scales every own elasticity and ``cross_factor`` every cross
+    elasticity; prices stay as chosen, and no quantity falls below zero.
+    ``n_unsold`` counts the SKUs that would. Quantities are linear in both
+    factors, so the cross effects are summed once for all pairs.
+    """
+    multipliers = chosen.select("sku", "m")
+    cross = cross_sums(edges, multipliers, []).withColumnRenamed("sku_a", "sku")
+    skus = baseline.join(multipliers, "sku").join(cross, "sku", "left").fillna(0.0, ["cross_sum"])
+    pairs = F.array(*(F.struct(F.lit(own).alias("own_factor"), F.lit(other).alias("cross_factor")) for own in factors for other in factors))
+    cases = skus.select("price", "qty", "m", "own_elasticity", "cross_sum", F.explode(pairs).alias("case")).select("*", "case.*")
+    reaction = F.col("own_factor") * F.col("own_elasticity") * (F.col("m") - 1) + F.col("cross_factor") * F.col("cross_sum")
+    qty = F.col("qty") * (F.lit(1.0) + reaction)
+    totals = cases.groupBy("own_factor", "cross_factor").agg(
+        F.count(F.lit(1)).alias("n_skus"),
+        F.sum(F.col("price") * F.col("qty")).alias("original_revenue"),
+        F.sum(F.col("price") * F.col("m") * F.greatest(qty, F.lit(0.0))).alias("projected_revenue"),
+        F.count_if(qty < 0).alias("n_unsold"),
+    )
+    change = _pct(F.col("projected_revenue"), F.col("original_revenue")).alias("revenue_change_pct")
+    return totals.select("own_factor", "cross_factor", "n_skus", "original_revenue", "projected_revenue", change, "n_unsold")

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import clustering, cleaning, cohorts, elasticity, feed, plan_reports, pricing, reports, segmentation
+from pricelens.operators import clustering, cleaning, cohorts, elasticity, elasticity_checks, feed, plan_reports, pricing, reports, segmentation
 from pricelens.plans import batch, incremental
 from pricelens.session import fresh_work_path, reliable_checkpoint
 from pricelens.sources import csv_files, extracts, sinks, tables
@@ -195,6 +195,16 @@ def own_elasticity_all_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.own_price_elasticity(elasticity.log_demand(elasticity.daily_demand(sales)))
 
 
+def own_elasticity_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence limits and residual tests of every own-price elasticity."""
+    return elasticity_checks.own_elasticity_diagnostics(log_demand(spark, data_dir))
+
+
+def backtest_own_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well elasticities fitted on earlier sales predict each of the last twelve months."""
+    return elasticity_checks.backtest_own_elasticity(log_demand(spark, data_dir))
+
+
 def sku_pair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.sku_pair_observations(log_demand(spark, data_dir))
 
@@ -314,12 +324,22 @@ def optimize_prices_own_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sku", "item_category", F.col("m").alias("multiplier"), "revenue", "category_revenue")
 
 
-def _sweep(spark: SparkSession, data_dir: str, scenarios: DataFrame, by_customer_category: bool = False) -> DataFrame:
+def _search(spark: SparkSession, data_dir: str, scenarios: DataFrame, by_customer_category: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The planning inputs, and the multipliers chosen for them."""
     base, edges = _planning_inputs(spark, data_dir, by_customer_category)
     keys = ["customer_category"] if by_customer_category else []
     chosen = reliable_checkpoint(pricing.optimize_prices(base, edges, scenarios, keys))
     pricing.log_search(chosen)
-    return pricing.price_plan(base, edges, chosen, by_customer_category)
+    return base, edges, chosen
+
+
+def _sweep(spark: SparkSession, data_dir: str, scenarios: DataFrame, by_customer_category: bool = False) -> DataFrame:
+    return pricing.price_plan(*_search(spark, data_dir, scenarios, by_customer_category), by_customer_category)
+
+
+def stress_test_price_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the recommended plan if customers react more weakly or more strongly than estimated."""
+    return plan_reports.stress_test(*_search(spark, data_dir, _baseline_scenario(spark, data_dir)))
 
 
 def recommend_prices(spark: SparkSession, data_dir: str) -> DataFrame:
