@@ -2,15 +2,18 @@
 
 Centroids are fitted on a bounded sample by splitting groups until all are
 small. Every vector is posted to the list of its nearest centroid, and vectors
-near a boundary to further lists as well. A query finds its nearest centroids
+near a boundary to a second list as well. A query finds its nearest centroids
 by a walk over their neighbour graph, takes the lists whose centroids are not
 much farther than the nearest, and is compared with all vectors posted there.
+How much farther follows from the sample: far enough to reach the lists of
+``REACHED`` of the neighbours there. Vectors of each length have an index.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +27,11 @@ from pricelens.llm.stages import stored
 SAMPLE_VECTORS = 20_000
 LIST_VECTORS = 200
 MOST_LISTS = 4096
-COPIES = 4
+COPIES = 2
 POST_RATIO = 1.15
-SEARCH_RATIO = 1.5
-LEAST_WIDTH = 64
-WIDTH_SHARE = 6
+REACHED = 0.96
+TRIAL_QUERIES = 1000
+LEAST_VISITED = 32
 SHARD_VECTORS = 20_000
 GRAPH_LINKS = 16
 
@@ -38,6 +41,7 @@ class Index(NamedTuple):
     graph: np.ndarray  # the nearest centroids of each
     sizes: np.ndarray  # vectors posted to each list
     different: np.ndarray  # different ids among them
+    ratio: float  # how much farther than the nearest centroid to search
     postings: DataFrame  # list, vec_id, embedding
 
 
@@ -87,7 +91,7 @@ def distances(dots: np.ndarray) -> np.ndarray:
 
 
 def lists_of(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(vector, list) of all postings: the nearest list, and up to three more about as near.
+    """(vector, list) of all postings: the nearest list, and others about as near, ``COPIES`` at most.
 
     A further list is skipped if its centroid is nearer to one already taken
     than to the vector: the two would hold much the same vectors.
@@ -105,24 +109,37 @@ def lists_of(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np
     return at, order[at, k]
 
 
-def build_index(vectors: DataFrame) -> Index | None:
-    """Index all usable vectors; None if there are none.
+def fit_ratio(sample: np.ndarray, centroids: np.ndarray, k: int = 5) -> float:
+    """How much farther than its nearest centroid a query must search to reach ``REACHED`` of its neighbours in the sample.
 
-    The centroids come from at most ``SAMPLE_VECTORS`` vectors, chosen by a
-    hash of their id. Vectors whose length differs from that of the first
-    sampled one take no part, as no cosine joins them.
+    Neighbours among all vectors are nearer than those in a sample, so a larger share of them is reached.
     """
+    points = unit(sample)
+    queries = points[:TRIAL_QUERIES]
+    dots = queries @ points.T
+    dots[np.arange(len(queries)), np.arange(len(queries))] = -2
+    neighbours = np.argsort(-dots, axis=1)[:, :k]
+    far = distances(queries @ centroids.T)
+    at, to = lists_of(points, centroids)
+    first = np.searchsorted(at, np.arange(len(points) + 1))
+    ratios = [far[q, to[first[v] : first[v + 1]]].min() / max(far[q].min(), 1e-9) for q, found in enumerate(neighbours) for v in found]
+    return float(np.quantile(ratios, REACHED))
+
+
+def build_index(vectors: DataFrame) -> list[Index]:
+    """Index all usable vectors, those of each length for themselves, as no cosine joins different lengths."""
     good = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(usable())
+    sizes = good.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect()
+    return [index_length(good.where(F.size("embedding") == row["width"]), row["width"], row["count"]) for row in sizes]
+
+
+def index_length(good: DataFrame, width: int, number: int) -> Index:
+    """Index ``number`` vectors of one length; the centroids come from at most ``SAMPLE_VECTORS``, chosen by a hash of their id."""
     rows = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()
-    if not len(rows):
-        return None
-    sample = rows.column("embedding").to_pylist()
-    width = len(sample[0])
-    good = good.where(F.size("embedding") == width)
-    lists = min(max(good.count() // LIST_VECTORS, 1), MOST_LISTS)
-    centroids = fit_centroids(np.array([v for v in sample if len(v) == width]), lists)
+    sample = np.array(rows.column("embedding").to_pylist())
+    centroids = fit_centroids(sample, min(max(number // LIST_VECTORS, 1), MOST_LISTS))
     graph = np.argsort(-(centroids @ centroids.T), axis=1, kind="stable")[:, 1 : GRAPH_LINKS + 1]
-    sent = vectors.sparkSession.sparkContext.broadcast(centroids)
+    sent = good.sparkSession.sparkContext.broadcast(centroids)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -137,35 +154,32 @@ def build_index(vectors: DataFrame) -> Index | None:
     sizes, different = np.zeros((2, len(centroids)), np.int64)
     for to, size, ids in postings.groupBy("list").agg(F.count("*"), F.count_distinct("vec_id")).collect():
         sizes[to], different[to] = size, ids
-    return Index(centroids, graph, sizes, different, postings)
+    return Index(centroids, graph, sizes, different, fit_ratio(sample, centroids), postings)
 
 
-def walk(query: np.ndarray, centroids: np.ndarray, graph: np.ndarray, width: int) -> list[tuple[float, int]]:
-    """The ``width`` nearest centroids found by following the graph from a few spread entries, nearest first."""
+def walk(query: np.ndarray, centroids: np.ndarray, graph: np.ndarray, ratio: float) -> list[tuple[float, int]]:
+    """The centroids within ``ratio`` of the nearest, and a few beyond, found by following the graph from some spread entries, nearest first."""
     entries = np.unique(np.linspace(0, len(centroids) - 1, 16).astype(int))
-    far = distances(centroids[entries] @ query)
-    seen, open_ones = set(entries.tolist()), sorted(zip(far.tolist(), entries.tolist()))
-    best = [(-d, c) for d, c in open_ones]
-    heapq.heapify(best)
-    while open_ones:
-        d, c = heapq.heappop(open_ones)
-        if len(best) >= width and d > -best[0][0]:
+    waiting = list(zip(distances(centroids[entries] @ query).tolist(), entries.tolist()))
+    heapq.heapify(waiting)
+    seen, visited, nearest = set(entries.tolist()), [], np.inf
+    while waiting:
+        d, c = heapq.heappop(waiting)
+        nearest = min(nearest, d)
+        if len(visited) >= LEAST_VISITED and d > ratio * nearest:
             break
+        visited.append((d, c))
         new = [x for x in graph[c].tolist() if x not in seen]
         seen.update(new)
-        for d, x in zip(distances(centroids[new] @ query).tolist(), new):
-            if len(best) < width or d < -best[0][0]:
-                heapq.heappush(open_ones, (d, x))
-                heapq.heappush(best, (-d, x))
-                if len(best) > width:
-                    heapq.heappop(best)
-    return sorted((-d, c) for d, c in best)
-
-
-def chosen_lists(query: np.ndarray, index: tuple[np.ndarray, np.ndarray, np.ndarray], k: int, ratio: float, width: int) -> list[int]:
-    """The lists to search: centroids within ``ratio`` of the nearest, and more if these hold too few different ids."""
-    centroids, graph, different = index
-    found, lists, held = walk(query, centroids, graph, width), [], 0
+        for found in zip(distances(centroids[new] @ query).tolist(), new):
+            heapq.heappush(waiting, found)
+    return sorted(visited)
+
+
+def chosen_lists(query: np.ndarray, index: tuple[np.ndarray, np.ndarray, np.ndarray, float], k: int) -> list[int]:
+    """The lists to search: centroids within the ratio of the nearest, and more if these hold too few different ids."""
+    centroids, graph, different, ratio = index
+    found, lists, held = walk(query, centroids, graph, ratio), [], 0
     for d, c in found:
         if d > ratio * found[0][0] and held >= COPIES * (k + 1):
             break
@@ -174,22 +188,23 @@ def chosen_lists(query: np.ndarray, index: tuple[np.ndarray, np.ndarray, np.ndar
     return lists if held >= COPIES * (k + 1) else list(range(len(centroids)))
 
 
-def nearest(queries: DataFrame, index: Index | None, k: int = 5, ratio: float = SEARCH_RATIO, width: int | None = None) -> DataFrame:
+def nearest(queries: DataFrame, indexes: list[Index], k: int = 5) -> DataFrame:
     """query_id, rank from 1, vec_id and score of each query's ``k`` nearest vectors found.
 
-    ``queries`` has vec_id and embedding; a vector is not compared with its own
-    id. The score is the cosine of the original vectors in double precision,
-    ties go to the smaller id, and unusable queries have no rows. Lists with
-    many vectors are searched in shards, so that no task holds a whole one.
-    At most ``width`` lists are searched. Without clusters the neighbours are
-    spread over a share of all lists, so it is by default a sixth of them.
+    ``queries`` has vec_id and embedding; a vector is compared with those of its
+    own length but not with its own id. The score is the cosine of the original
+    vectors in double precision, ties go to the smaller id, and unusable queries
+    have no rows, nor have those without another vector. Lists with many vectors
+    are searched in shards, so that no task holds a whole one.
     """
+    nothing = queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionAll, (nearest_of_length(queries, index, k) for index in indexes), nothing)
+
+
+def nearest_of_length(queries: DataFrame, index: Index, k: int) -> DataFrame:
     schema = "query_id long, vec_id long, score double"
-    if index is None:
-        return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = index.centroids.shape[1]
-    most = width or max(LEAST_WIDTH, len(index.centroids) // WIDTH_SHARE)
-    sent = queries.sparkSession.sparkContext.broadcast(((index.centroids, index.graph, index.different), index.sizes))
+    sent = queries.sparkSession.sparkContext.broadcast(((index.centroids, index.graph, index.different, index.ratio), index.sizes))
     asked = queries.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(usable() & (F.size("embedding") == size))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +213,7 @@ def nearest(queries: DataFrame, index: Index | None, k: int = 5, ratio: float =
             if not len(batch):
                 continue
             vectors = unit(batch.column("embedding").flatten().to_numpy().reshape(len(batch), size))
-            to = [(i, c, s) for i, v in enumerate(vectors) for c in chosen_lists(v, known, k, ratio, most) for s in range(-(-int(sizes[c]) // SHARD_VECTORS))]
+            to = [(i, c, s) for i, v in enumerate(vectors) for c in chosen_lists(v, known, k) for s in range(-(-int(sizes[c]) // SHARD_VECTORS))]
             at, lists, shards = zip(*to)
             moved = batch.take(pa.array(at))
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int32()), pa.array(shards, pa.int32()), *moved.columns], ["list", "shard", "vec_id", "embedding"])
