@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.stages import shuffles_dropped
+from pricelens.llm.stages import shuffles_dropped, unused_name
 from pricelens.llm.words import text_blocks
 
 RULES_VERSION = 2
@@ -114,15 +114,16 @@ def redact_documents(docs: DataFrame, ledger: str) -> DataFrame:
     """
     scan_documents(docs, ledger)
     found = read_ledger(docs.sparkSession, ledger).where((F.col("rules") == RULES_VERSION) & (F.size("spans") > 0))
-    found = found.dropDuplicates(["blob"]).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    marked = docs.withColumn("_blob", F.unhex(F.sha2("text", 256))).join(found, "_blob", "left").drop("_blob")
+    blob, spans = unused_name(docs, "blob"), unused_name(docs, "spans")
+    found = found.dropDuplicates(["blob"]).select(F.col("blob").alias(blob), F.col("spans").alias(spans))
+    marked = docs.withColumn(blob, F.unhex(F.sha2("text", 256))).join(found, blob, "left").drop(blob)
 
     @F.pandas_udf("string")
     def replaced(text, spans):
         return text.combine(spans, lambda t, s: redact(t, [(x["kind"], x["start"], x["end"]) for x in s]))
 
-    clean = marked.where("_spans is null").drop("_spans")
-    mended = marked.where("_spans is not null").withColumn("text", replaced("text", "_spans")).drop("_spans")
+    clean = marked.where(F.col(spans).isNull())
+    mended = marked.where(F.col(spans).isNotNull()).withColumn("text", replaced("text", spans))
     if "n_chars" in docs.columns:
         mended = mended.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns).unionAll(mended.select(docs.columns))

@@ -42,3 +42,11 @@ def remove(spark: SparkSession, made: list[str]) -> None:
     while made:
         folder = spark._jvm.org.apache.hadoop.fs.Path(made.pop())
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
