@@ -10,37 +10,31 @@ Two searches:
   anchor band [t, t + d] is a piecewise quadratic in t, so the best anchor of a
   category is found exactly by a sweep over sorted breakpoints: a windowed
   running sum per (scenario, category), O(n log n), with no pairwise work.
-* ``optimize_prices`` maximises the full objective. Item categories linked by
-  cross edges form one block; each (scenario, block) is searched on an
-  executor with multi-start coordinate ascent plus whole-category shifts,
-  started from the exact own-only plan, from m = 1 and from an anchor grid.
-  The result is a local optimum that is at least as good as every start; it is
-  not proven globally optimal.
+* ``optimize_prices`` maximises the full objective, from several starts at once.
+  Given all other prices, a SKU's revenue is a quadratic in its own multiplier.
+  So a round takes the cross effects as they are, finds the best plan for them
+  by the same sweep, and moves towards it as far as the full objective rises.
+  A round is one pass over the edges and sums; no task holds a whole category.
+  The result is the best plan found; it is not proven globally optimal.
 """
 
 from __future__ import annotations
 
 import logging
-import sys
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelens.session import reliable_checkpoint
 
 log = logging.getLogger(__name__)
 
-# The block search runs in Python workers; ship this module's code with the
-# function so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ALL_CATEGORIES = "All Categories"
-SEARCH_METHOD = "own-only exact sweep + multi-start coordinate ascent"
+SEARCH_METHOD = "exact sweeps for given cross effects + line search, multi-start"
+ANCHOR_RANGES = 64
+LEAST_GAIN = 1e-9
 
 PLAN_COLUMNS = [
     "sku",
@@ -225,6 +219,8 @@ def own_only_anchor(rows: DataFrame, block_keys: Sequence[str]) -> DataFrame:
     def ev(t, dA, dB, dC):
         return F.struct(t.alias("t"), dA.alias("dA"), dB.alias("dB"), dC.alias("dC"))
 
+    # Events without effect make the ends of the range candidates too.
+    ends = F.array(ev(F.col("L"), zero, zero, zero), ev(F.col("U") - d, zero, zero, zero))
     concave = F.array(
         ev(neg_inf, lo_A, lo_B, lo_C),
         ev(v - d, -lo_A, -lo_B, mid_C - lo_C),
@@ -241,28 +237,27 @@ def own_only_anchor(rows: DataFrame, block_keys: Sequence[str]) -> DataFrame:
             "L",
             "U",
             "d",
-            F.explode(F.when(a < 0, concave).when(a > 0, convex).otherwise(linear)).alias("e"),
+            F.explode(F.concat(F.when(a < 0, concave).when(a > 0, convex).otherwise(linear), ends)).alias("e"),
         )
         .select(*block_keys, "L", "U", "d", "e.*")
     )
     top = F.col("U") - F.col("d")
     events = events.where(F.col("t") <= top).withColumn("t", F.greatest(F.col("t"), F.col("L")))
-    bounds = rows.select(*block_keys, "L", "U", "d").distinct()
-    ends = bounds.select(
-        *block_keys, "L", "U", "d",
-        F.explode(F.array(F.col("L"), F.col("U") - F.col("d"))).alias("t"),
-    ).select(*block_keys, "L", "U", "d", "t", zero.alias("dA"), zero.alias("dB"), zero.alias("dC"))
-    points = events.unionByName(ends).groupBy(*block_keys, "t").agg(
-        F.first("U").alias("U"), F.first("d").alias("d"), F.sum("dA").alias("dA"), F.sum("dB").alias("dB"), F.sum("dC").alias("dC")
-    )
-    w = Window.partitionBy(*block_keys).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    seg = points.select(
+    # Running sums within ranges of the anchor, on top of the sums of the ranges before.
+    share = F.coalesce(F.try_divide(F.col("t") - F.col("L"), top - F.col("L")), zero)
+    points = events.withColumn("part", F.floor(share * ANCHOR_RANGES).cast("int")).repartition(*block_keys, "part")
+    parts = points.groupBy(*block_keys, "part").agg(F.min("t").alias("part_t"), *(F.sum(f"d{c}").alias(f"part_{c}") for c in "ABC"))
+    in_order = Window.partitionBy(*block_keys).orderBy("part")
+    before = {f"before_{c}": F.sum(f"part_{c}").over(in_order) - F.col(f"part_{c}") for c in "ABC"}
+    parts = parts.withColumns({**before, "next_part_t": F.lead("part_t").over(in_order)}).drop("part_t", "part_A", "part_B", "part_C")
+    within = Window.partitionBy(*block_keys, "part").orderBy("t")
+    with_equals = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = points.withColumns({**{f"run_{c}": F.sum(f"d{c}").over(with_equals) for c in "ABC"}, "next_t": F.lead("t").over(within)})
+    seg = sums.join(parts, [*block_keys, "part"]).select(
         *block_keys,
         "t",
-        F.sum("dA").over(w).alias("A"),
-        F.sum("dB").over(w).alias("B"),
-        F.sum("dC").over(w).alias("C"),
-        F.lead("t").over(Window.partitionBy(*block_keys).orderBy("t")).alias("t_next"),
+        *((F.col(f"before_{c}") + F.col(f"run_{c}")).alias(c) for c in "ABC"),
+        F.coalesce("next_t", "next_part_t").alias("t_next"),
     )
     vert = F.try_divide(-F.col("B"), F.lit(2.0) * F.col("A"))
     inside = (F.col("A") < 0) & F.col("t_next").isNotNull() & (vert > F.col("t")) & (vert < F.col("t_next"))
@@ -297,11 +292,11 @@ def optimize_own_only(baseline: DataFrame, scenarios: DataFrame, keys: Sequence[
     out = picked.select(
         "scenario_id", *keys, "sku", "item_category", m.alias("m"), "alpha", "beta"
     ).withColumn("revenue", F.col("alpha") * F.col("m") * F.col("m") + F.col("beta") * F.col("m"))
-    cat = Window.partitionBy(*block)
-    return out.withColumn("category_revenue", F.sum("revenue").over(cat)).drop("alpha", "beta")
+    totals = out.groupBy(*block).agg(F.sum("revenue").alias("category_revenue"))
+    return out.join(totals, block).select("scenario_id", *keys, "sku", "item_category", "m", "revenue", "category_revenue")
 
 
-# ------------------------------------------------------------------ full search on executors
+# ------------------------------------------------------------------ full search
 
 
 def category_blocks(baseline: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -321,197 +316,97 @@ def category_blocks(baseline: DataFrame, edges: DataFrame, keys: Sequence[str] =
     )
     links = links.unionByName(links.select(*keys, F.col("cat_b").alias("cat_a"), F.col("cat_a").alias("cat_b")))
     labels = cats.select(*keys, F.col("item_category").alias("cat")).distinct().withColumn("block", F.col("cat"))
-    for _ in range(64):
+    changed = True
+    while changed:
         nb = links.join(labels.select(*keys, F.col("cat").alias("cat_b"), F.col("block").alias("nb_block")), [*keys, "cat_b"])
         nb = nb.groupBy(*keys, F.col("cat_a").alias("cat")).agg(F.min("nb_block").alias("nb_block"))
-        new = labels.join(nb, [*keys, "cat"], "left").select(
-            *keys, "cat", F.least(F.col("block"), F.coalesce(F.col("nb_block"), F.col("block"))).alias("block")
-        )
-        new = new.cache()
-        changed = new.join(labels, [*keys, "cat", "block"], "left_anti").limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+        new = labels.join(nb, [*keys, "cat"], "left").select(*keys, "cat", F.least("block", "nb_block").alias("block"), (F.col("nb_block") < F.col("block")).alias("moved"))
+        new = reliable_checkpoint(new)
+        changed, labels = not new.where("moved").isEmpty(), new.drop("moved")
     return labels.select(*keys, F.col("cat").alias("item_category"), "block")
 
 
-_SOLVE_SCHEMA = T.StructType(
-    [
-        T.StructField("scenario_id", T.StringType()),
-        T.StructField("block_key", T.StringType()),
-        T.StructField("sku", T.LongType()),
-        T.StructField("m", T.DoubleType()),
-        T.StructField("objective", T.DoubleType()),
-        T.StructField("n_starts", T.IntegerType()),
-    ]
-)
-
-
-def _solve_block(skus: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Multi-start local search for one (scenario, block); runs on an executor."""
-    if skus.empty:
-        return pd.DataFrame(columns=[f.name for f in _SOLVE_SCHEMA.fields])
-    skus = skus.sort_values("sku").reset_index(drop=True)
-    n = len(skus)
-    L = float(skus["L"].iloc[0])
-    U = float(skus["U"].iloc[0])
-    d = float(skus["d"].iloc[0])
-    w = (skus["price"] * skus["qty"]).to_numpy(dtype=float)
-    e = skus["own_elasticity"].to_numpy(dtype=float)
-    cat_codes, cat_index = np.unique(skus["item_category"].astype(str).to_numpy(), return_inverse=True)
-    n_cat = len(cat_codes)
-    pos = {int(s): i for i, s in enumerate(skus["sku"].to_numpy())}
-    if edges is not None and not edges.empty:
-        ok = edges["sku_a"].isin(pos.keys()) & edges["sku_b"].isin(pos.keys())
-        ed = edges[ok]
-        ia = np.array([pos[int(x)] for x in ed["sku_a"]], dtype=int)
-        ib = np.array([pos[int(x)] for x in ed["sku_b"]], dtype=int)
-        c = ed["cross_elasticity"].to_numpy(dtype=float)
-    else:
-        ia = ib = np.zeros(0, dtype=int)
-        c = np.zeros(0)
-    out_adj = [[] for _ in range(n)]
-    in_adj = [[] for _ in range(n)]
-    for k in range(len(c)):
-        out_adj[ia[k]].append((ib[k], c[k]))
-        in_adj[ib[k]].append((ia[k], c[k]))
-
-    def objective(m: np.ndarray) -> float:
-        own = w * m * (1.0 + e * (m - 1.0))
-        cross = (w[ia] * m[ia] * c * (m[ib] - 1.0)).sum() if len(c) else 0.0
-        return float(own.sum() + cross)
-
-    def best_1d(qa: float, la: float, lo: float, hi: float) -> float:
-        if hi < lo:
-            return lo
-        cand = [lo, hi]
-        if qa < 0:
-            v = -la / (2 * qa)
-            if lo < v < hi:
-                cand.append(v)
-        vals = [qa * x * x + la * x for x in cand]
-        return cand[int(np.argmax(vals))]
-
-    def polish(m: np.ndarray) -> tuple[np.ndarray, float]:
-        m = m.copy()
-        best = objective(m)
-        for _ in range(500):
-            prev = best
-            for a in range(n):
-                same = cat_index == cat_index[a]
-                same[a] = False
-                lo, hi = L, U
-                if same.any():
-                    lo = max(L, m[same].max() - d)
-                    hi = min(U, m[same].min() + d)
-                la = w[a] * (1.0 - e[a])
-                for b_, cab in out_adj[a]:
-                    la += w[a] * cab * (m[b_] - 1.0)
-                for b_, cba in in_adj[a]:
-                    la += w[b_] * m[b_] * cba
-                m[a] = best_1d(w[a] * e[a], la, lo, hi)
-            for k in range(n_cat):
-                sel = cat_index == k
-                lo_s = L - m[sel].min()
-                hi_s = U - m[sel].max()
-                if hi_s <= lo_s + 1e-15:
-                    continue
-                h = max(1e-3, (hi_s - lo_s) / 4)
-                f0 = objective(m)
-                mp = m.copy()
-                mp[sel] += h
-                mm = m.copy()
-                mm[sel] -= h
-                fp, fm = objective(mp), objective(mm)
-                g = (fp - fm) / (2 * h)
-                q = (fp - 2 * f0 + fm) / (2 * h * h)
-                s = best_1d(q, g, lo_s, hi_s)
-                cand = m.copy()
-                cand[sel] += s
-                if objective(cand) > f0:
-                    m = cand
-            best = objective(m)
-            if best - prev <= 1e-13 * max(1.0, abs(best)):
-                break
-        return m, best
-
-    def own_best(t: float) -> np.ndarray:
-        alpha = w * e
-        beta = w * (1.0 - e)
-        m = np.empty(n)
-        for a in range(n):
-            m[a] = best_1d(alpha[a], beta[a], t, t + d)
-        return np.clip(m, L, U)
-
-    starts = []
-    if "m0" in skus.columns:
-        starts.append(skus["m0"].to_numpy(dtype=float))
-    if L <= 1.0 <= U:
-        starts.append(np.ones(n))
-    top = U - d
-    grid = np.linspace(L, top, 21) if top > L else np.array([L])
-    for t in grid:
-        starts.append(own_best(float(t)))
-        starts.append(np.full(n, t))
-        starts.append(np.full(n, t + d))
-    best_m, best_v = None, -np.inf
-    for s in starts:
-        m, v = polish(np.clip(s, L, U))
-        if v > best_v:
-            best_m, best_v = m, v
-    return pd.DataFrame(
-        {
-            "scenario_id": skus["scenario_id"].iloc[0],
-            "block_key": skus["block_key"].iloc[0],
-            "sku": skus["sku"].astype("int64"),
-            "m": best_m,
-            "objective": best_v,
-            "n_starts": len(starts),
-        }
-    )
+def start_multipliers(category_class: Column) -> list[Column]:
+    """Where the search begins: today's prices, even levels, and every mix of lowest and highest prices over four classes of categories."""
+    low, high = F.col("L"), F.col("U")
+    even = [low + (high - low) * share for share in (0.25, 0.5, 0.75)]
+    mixed = [F.when(F.array_contains(F.array(*(F.lit(c) for c in range(4) if mix >> c & 1)), category_class), high).otherwise(low) for mix in range(1, 16)]
+    return [F.least(F.greatest(F.lit(1.0), low), high), low, *even, *mixed]
 
 
 def optimize_prices(baseline: DataFrame, edges: DataFrame, scenarios: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Multipliers maximising the full projected revenue per scenario (and keys).
 
-    Returns scenario_id, keys, sku, m, objective (the block's unfloored
-    revenue), n_starts.
+    Returns scenario_id, keys, block_key, sku, m, objective (the unfloored
+    revenue of the block of linked item categories) and n_starts.
+
+    A SKU with own terms ``alpha`` and ``beta`` and ``pull``, the sum of all
+    cross effects on it, adds alpha m^2 + beta m + pull m / 2 to the objective.
+    Pulls are linear in the multipliers, so those of a step follow from its end.
+    A start is done when a step gains less than a billionth.
     """
     keys = list(keys)
     valid = scenario_bounds(scenarios).where(F.col("valid"))
-    own = optimize_own_only(baseline, scenarios, keys).select("scenario_id", *keys, "sku", F.col("m").alias("m0"))
     blocks = category_blocks(baseline, edges, keys)
+    in_block = Window.partitionBy(*keys, "block").orderBy("item_category")
+    blocks = blocks.withColumn("category_class", ((F.row_number().over(in_block) - 1) % 4).cast("int"))
     block_key = F.concat_ws("\u0001", *[F.col(k) for k in keys], F.col("block"))
-    planned = baseline.join(blocks, [*keys, "item_category"])
-    sku_rows = (
-        with_scenarios(planned, valid)
-        .join(own, ["scenario_id", *keys, "sku"])
-        .withColumn("block_key", block_key)
-        .select("scenario_id", "block_key", *keys, "sku", "item_category", "price", "qty", "own_elasticity", "L", "U", "d", "m0")
-    )
-    edge_rows = with_scenarios(
-        edges.select(*keys, "sku_a", "sku_b", "cross_elasticity").join(
-            planned.select(*keys, F.col("sku").alias("sku_a"), "block"), [*keys, "sku_a"]
-        ),
-        valid.select("scenario_id"),
-    ).select("scenario_id", block_key.alias("block_key"), "sku_a", "sku_b", "cross_elasticity")
-    # Both sides are stored before the search: the search is the costly step,
-    # and a lost executor then restarts it from these tables.
-    sku_rows = reliable_checkpoint(sku_rows)
-    edge_rows = reliable_checkpoint(edge_rows)
-    solved = (
-        sku_rows.drop(*keys)
-        .groupBy("scenario_id", "block_key")
-        .cogroup(edge_rows.groupBy("scenario_id", "block_key"))
-        .applyInPandas(_solve_block, _SOLVE_SCHEMA)
-    )
-    out = solved
-    if keys:
-        key_map = with_scenarios(planned, valid.select("scenario_id")).select(
-            "scenario_id", block_key.alias("block_key"), "sku", *keys
-        )
-        out = out.join(key_map, ["scenario_id", "block_key", "sku"])
-    return out.select("scenario_id", *keys, "block_key", "sku", "m", "objective", "n_starts")
+    planned = reliable_checkpoint(baseline.join(blocks, [*keys, "item_category"]).withColumn("block_key", block_key))
+
+    sides = [planned.select(*keys, F.col("sku").alias(f"sku_{x}"), "block_key", (F.col("price") * F.col("qty")).alias(f"worth_{x}")) for x in "ab"]
+    linked = edges.select(*keys, "sku_a", "sku_b", "cross_elasticity").join(sides[0], [*keys, "sku_a"]).join(sides[1].drop("block_key"), [*keys, "sku_b"])
+    effect = (F.col("worth_a") * F.col("cross_elasticity")).alias("effect")
+    one_way = linked.select("block_key", F.col("sku_a").alias("sku"), F.col("sku_b").alias("other"), effect, F.lit(False).alias("own"))
+    back = one_way.select("block_key", F.col("other").alias("sku"), F.col("sku").alias("other"), "effect", "own")
+    itself = planned.select("block_key", "sku", F.col("sku").alias("other"), F.lit(0.0).alias("effect"), F.lit(True).alias("own"))
+    effects = reliable_checkpoint(one_way.unionAll(back).unionAll(itself))
+    at_today = one_way.groupBy("block_key", "sku").agg(F.sum("effect").alias("at_today"))
+
+    search = ["scenario_id", "block_key", "start"]
+    starts = start_multipliers(F.col("category_class"))
+    rows = _own_terms(with_scenarios(planned, valid)).join(at_today, ["block_key", "sku"], "left")
+    rows = rows.withColumn("beta", F.col("beta") - F.coalesce("at_today", F.lit(0.0))).select("*", F.posexplode(F.array(*starts)).alias("start", "m"))
+    rows = rows.select(*search, *keys, "sku", "item_category", "alpha", "beta", "L", "U", "d", "m")
+
+    def with_pull(rows: DataFrame, multiplier: str, name: str) -> DataFrame:
+        """The rows with the sum of all effects on each; every row travels to the SKUs it is linked with and to itself."""
+        fields = F.struct(*(c for c in rows.columns if c not in (*search, "sku")))
+        sent = rows.select(*search, F.col("sku").alias("other"), multiplier, fields.alias("row")).join(effects, ["block_key", "other"])
+        pulls = sent.groupBy(*search, "sku").agg(F.sum(F.col("effect") * F.col(multiplier)).alias(name), F.max(F.when(F.col("own"), F.col("row"))).alias("row"))
+        return pulls.select(*search, "sku", "row.*", name)
+
+    def best_for_pulls(rows: DataFrame) -> DataFrame:
+        category = [*search, "item_category"]
+        slope = F.col("beta") + F.col("pull")
+        anchors = own_only_anchor(rows.select(*category, "alpha", slope.alias("beta"), "L", "U", "d"), category)
+        best = best_in_band(F.col("alpha"), slope, F.col("t"), F.col("d"))
+        return rows.join(anchors.select(*category, "t"), category).withColumn("goal", F.least(F.greatest(best, F.col("L")), F.col("U"))).drop("t")
+
+    way, pull_way = F.col("goal") - F.col("m"), F.col("goal_pull") - F.col("pull")
+    totals = [
+        F.sum(F.col("alpha") * F.col("m") * F.col("m") + F.col("beta") * F.col("m") + F.col("pull") * F.col("m") / 2).alias("objective"),
+        F.sum(way * (2 * F.col("alpha") * F.col("m") + F.col("beta") + F.col("pull"))).alias("rise"),
+        F.sum(F.col("alpha") * way * way + way * pull_way / 2).alias("bend"),
+    ]
+    peak = F.when(F.col("bend") < 0, F.least(F.greatest(-F.col("rise") / (2 * F.col("bend")), F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(1.0))
+    gain = F.col("step") * (F.col("rise") + F.col("step") * F.col("bend"))
+
+    rows, results, plans = with_pull(rows, "m", "pull"), [], []
+    while True:
+        tried = reliable_checkpoint(with_pull(best_for_pulls(rows), "goal", "goal_pull"))
+        steps = tried.groupBy(*search).agg(*totals).withColumn("step", peak)
+        steps = reliable_checkpoint(steps.select(*search, "objective", "step", (gain > LEAST_GAIN * F.abs("objective")).alias("rises")))
+        results.append(steps.where(~F.col("rises")).select(*search, "objective"))
+        plans.append(tried.select(*search, *keys, "sku", "m").join(results[-1], search))
+        rising = steps.where("rises").select(*search, "step")
+        if rising.isEmpty():
+            break
+        moved = {"m": F.col("m") + F.col("step") * way, "pull": F.col("pull") + F.col("step") * pull_way}
+        rows = tried.join(rising, search).withColumns(moved).drop("goal", "goal_pull", "step")
+
+    best = reduce(DataFrame.unionAll, results).groupBy("scenario_id", "block_key").agg(F.max_by("start", F.struct("objective", -F.col("start"))).alias("start"))
+    chosen = reduce(DataFrame.unionAll, plans).join(best, search)
+    return chosen.select("scenario_id", *keys, "block_key", "sku", "m", "objective", F.lit(len(starts)).alias("n_starts"))
 
 
 # ------------------------------------------------------------------ plans
