@@ -99,6 +99,24 @@ for _name, _title, _versions in [("GPL", "general", ["2", "3"]), ("LGPL", "lesse
             for _rest in ([f"{_name.lower()}-terms", f"version-{_version}-or-later"], [_whole]):
                 RULES.append((f"{_name}-{_version if '.' in _version else _version + '.0'}-or-later", _start + _rest))
 RULES.sort(key=lambda rule: -len(rule[1]))
+#: Licences as notices name them, in words only, and the sentence identifier of such a notice.
+NAMES = {
+    "mit": "mit-notice",
+    "mit license": "mit-notice",
+    "apache 2 0": "apache-2-notice",
+    "apache 2 0 license": "apache-2-notice",
+    "apache license 2 0": "apache-2-notice",
+    "apache license v2 0": "apache-2-notice",
+    "apache license version 2 0": "apache-2-notice",
+    "bsd 2 clause license": "bsd-2-notice",
+    "bsd 3 clause license": "bsd-3-notice",
+    "isc license": "isc-notice",
+    "mozilla public license 2 0": "mpl-2-notice",
+    "mozilla public license version 2 0": "mpl-2-notice",
+}
+RULES += [("BSD-2-Clause", ["bsd-2-notice"]), ("BSD-3-Clause", ["bsd-3-notice"]), ("ISC", ["isc-notice"])]
+#: A notice says what is put under a licence, and may point to the file with its text.
+NOTICE = re.compile(r"(?:.* )?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?(.+?)(?: see .*)?")
 #: The BSD licences name their holder in this sentence.
 HOLDER = re.compile(r"^neither the names? of .+ nor the names of (?:its|their|any|the) contributors")
 SENTENCE_END = re.compile(r"[.;:!?]+(?:\s+|$)|\n\s*\n")
@@ -113,6 +131,15 @@ def plain(sentence: str) -> str:
     return HOLDER.sub("neither the name of the copyright holder nor the names of its contributors", NOT_WORD.sub(" ", sentence.lower()).strip())
 
 
+def identifier(sentence: str) -> str | None:
+    """The identifier of a known sentence, or of a notice that names a known licence."""
+    words = plain(sentence)
+    notice = None if words in SENTENCES or " under " not in f" {words}" else NOTICE.fullmatch(words)
+    if notice and " not " not in f" {words} ":
+        return NAMES.get(notice[1])
+    return SENTENCES.get(words)
+
+
 def licence_sentences(text: str) -> list[str]:
     """Identifiers of the known sentences in the order they occur.
 
@@ -121,11 +148,11 @@ def licence_sentences(text: str) -> list[str]:
     """
     found = []
     for sentence in SENTENCE_END.split(text):
-        whole = SENTENCES.get(plain(LINE_MARK.sub(" ", sentence))) if len(sentence) <= LONGEST else None
+        whole = identifier(LINE_MARK.sub(" ", sentence)) if len(sentence) <= LONGEST else None
         if whole:
             found.append(whole)
         elif "\n" in sentence:
-            found += [s for line in sentence.split("\n") if len(line) <= LONGEST and (s := SENTENCES.get(plain(line)))]
+            found += [s for line in sentence.split("\n") if len(line) <= LONGEST and (s := identifier(line))]
     return found
 
 

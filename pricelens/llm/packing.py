@@ -93,12 +93,13 @@ def pack(documents: Iterable[tuple[int | None, bytes]], capacity: int, waiting_t
         return pieces
 
     for doc_id, ids in documents:
-        rest = Piece(doc_id, 0, len(ids) // 4, ids)
-        while rest.length >= capacity:
-            full, rest = rest.cut(capacity)
-            yield [full]
-        if rest.length:
-            held += add(rest)
+        tokens = len(ids) // 4
+        pieces = (Piece(doc_id, at, tokens, ids[4 * at : 4 * (at + capacity)]) for at in range(0, tokens, capacity))
+        for piece in pieces:
+            if piece.length == capacity:
+                yield [piece]
+            else:
+                held += add(piece)
         while held >= max(waiting_tokens, capacity):
             yield fill(capacity)
             held -= capacity

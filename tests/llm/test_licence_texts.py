@@ -78,3 +78,20 @@ MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
 )
 def test_published_texts_are_recognised(text, licence):
     assert match_rules(licence_sentences(text)) == ([licence], [])
+
+
+@pytest.mark.parametrize(
+    "text, licences",
+    [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("Distributed under the MIT License.", ["MIT"]),
+        ("Some prose first. Released under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        ("This software is released under the Apache License 2.0.", ["Apache-2.0"]),
+        ("The code is available under the terms of the Mozilla Public License 2.0", ["MPL-2.0"]),
+        ("This project is not licensed under the MIT License.", []),
+        ("The talks were published under the old regime.", []),
+    ],
+)
+def test_everyday_notices_are_recognised(text, licences):
+    assert match_rules(licence_sentences(text)) == (licences, [])
