@@ -21,12 +21,14 @@ Two searches:
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pricelens.operators import price_search
 from pricelens.session import reliable_checkpoint
 
 log = logging.getLogger(__name__)
@@ -34,7 +36,6 @@ log = logging.getLogger(__name__)
 ALL_CATEGORIES = "All Categories"
 SEARCH_METHOD = "exact sweeps for given cross effects + line search, multi-start"
 ANCHOR_RANGES = 64
-LEAST_GAIN = 1e-9
 
 PLAN_COLUMNS = [
     "sku",
@@ -326,12 +327,13 @@ def category_blocks(baseline: DataFrame, edges: DataFrame, keys: Sequence[str] =
     return labels.select(*keys, F.col("cat").alias("item_category"), "block")
 
 
-def start_multipliers(category_class: Column) -> list[Column]:
-    """Where the search begins: today's prices, even levels, and every mix of lowest and highest prices over four classes of categories."""
-    low, high = F.col("L"), F.col("U")
-    even = [low + (high - low) * share for share in (0.25, 0.5, 0.75)]
-    mixed = [F.when(F.array_contains(F.array(*(F.lit(c) for c in range(4) if mix >> c & 1)), category_class), high).otherwise(low) for mix in range(1, 16)]
-    return [F.least(F.greatest(F.lit(1.0), low), high), low, *even, *mixed]
+def start_multipliers(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Where the search begins, by class of category, scenario and start.
+
+    Today's prices, even levels, and every mix of lowest and highest prices over four classes of categories.
+    """
+    even = [np.clip(1.0, low, high), low, *(low + (high - low) * share for share in (0.25, 0.5, 0.75))]
+    return np.array([np.transpose([*even, *(high if mix >> kind & 1 else low for mix in range(1, 16))]) for kind in range(4)])
 
 
 def optimize_prices(baseline: DataFrame, edges: DataFrame, scenarios: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -343,70 +345,60 @@ def optimize_prices(baseline: DataFrame, edges: DataFrame, scenarios: DataFrame,
     A SKU with own terms ``alpha`` and ``beta`` and ``pull``, the sum of all
     cross effects on it, adds alpha m^2 + beta m + pull m / 2 to the objective.
     Pulls are linear in the multipliers, so those of a step follow from its end.
-    A start is done when a step gains less than a billionth.
+    A start is done when a step gains less than a billionth. The scenarios and
+    the item categories with their blocks, both short lists, are held by the caller.
     """
-    keys = list(keys)
-    valid = scenario_bounds(scenarios).where(F.col("valid"))
-    blocks = category_blocks(baseline, edges, keys)
-    in_block = Window.partitionBy(*keys, "block").orderBy("item_category")
-    blocks = blocks.withColumn("category_class", ((F.row_number().over(in_block) - 1) % 4).cast("int"))
-    block_key = F.concat_ws("\u0001", *[F.col(k) for k in keys], F.col("block"))
-    planned = reliable_checkpoint(baseline.join(blocks, [*keys, "item_category"]).withColumn("block_key", block_key))
-
-    sides = [planned.select(*keys, F.col("sku").alias(f"sku_{x}"), "block_key", (F.col("price") * F.col("qty")).alias(f"worth_{x}")) for x in "ab"]
-    linked = edges.select(*keys, "sku_a", "sku_b", "cross_elasticity").join(sides[0], [*keys, "sku_a"]).join(sides[1].drop("block_key"), [*keys, "sku_b"])
-    effect = (F.col("worth_a") * F.col("cross_elasticity")).alias("effect")
-    one_way = linked.select("block_key", F.col("sku_a").alias("sku"), F.col("sku_b").alias("other"), effect, F.lit(False).alias("own"))
-    back = one_way.select("block_key", F.col("other").alias("sku"), F.col("sku").alias("other"), "effect", "own")
-    itself = planned.select("block_key", "sku", F.col("sku").alias("other"), F.lit(0.0).alias("effect"), F.lit(True).alias("own"))
-    effects = reliable_checkpoint(one_way.unionAll(back).unionAll(itself))
-    at_today = one_way.groupBy("block_key", "sku").agg(F.sum("effect").alias("at_today"))
-
-    search = ["scenario_id", "block_key", "start"]
-    starts = start_multipliers(F.col("category_class"))
-    rows = _own_terms(with_scenarios(planned, valid)).join(at_today, ["block_key", "sku"], "left")
-    rows = rows.withColumn("beta", F.col("beta") - F.coalesce("at_today", F.lit(0.0))).select("*", F.posexplode(F.array(*starts)).alias("start", "m"))
-    rows = rows.select(*search, *keys, "sku", "item_category", "alpha", "beta", "L", "U", "d", "m")
-
-    def with_pull(rows: DataFrame, multiplier: str, name: str) -> DataFrame:
-        """The rows with the sum of all effects on each; every row travels to the SKUs it is linked with and to itself."""
-        fields = F.struct(*(c for c in rows.columns if c not in (*search, "sku")))
-        sent = rows.select(*search, F.col("sku").alias("other"), multiplier, fields.alias("row")).join(effects, ["block_key", "other"])
-        pulls = sent.groupBy(*search, "sku").agg(F.sum(F.col("effect") * F.col(multiplier)).alias(name), F.max(F.when(F.col("own"), F.col("row"))).alias("row"))
-        return pulls.select(*search, "sku", "row.*", name)
-
-    def best_for_pulls(rows: DataFrame) -> DataFrame:
-        category = [*search, "item_category"]
-        slope = F.col("beta") + F.col("pull")
-        anchors = own_only_anchor(rows.select(*category, "alpha", slope.alias("beta"), "L", "U", "d"), category)
-        best = best_in_band(F.col("alpha"), slope, F.col("t"), F.col("d"))
-        return rows.join(anchors.select(*category, "t"), category).withColumn("goal", F.least(F.greatest(best, F.col("L")), F.col("U"))).drop("t")
-
-    way, pull_way = F.col("goal") - F.col("m"), F.col("goal_pull") - F.col("pull")
-    totals = [
-        F.sum(F.col("alpha") * F.col("m") * F.col("m") + F.col("beta") * F.col("m") + F.col("pull") * F.col("m") / 2).alias("objective"),
-        F.sum(way * (2 * F.col("alpha") * F.col("m") + F.col("beta") + F.col("pull"))).alias("rise"),
-        F.sum(F.col("alpha") * way * way + way * pull_way / 2).alias("bend"),
-    ]
-    peak = F.when(F.col("bend") < 0, F.least(F.greatest(-F.col("rise") / (2 * F.col("bend")), F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(1.0))
-    gain = F.col("step") * (F.col("rise") + F.col("step") * F.col("bend"))
-
-    rows, results, plans = with_pull(rows, "m", "pull"), [], []
-    while True:
-        tried = reliable_checkpoint(with_pull(best_for_pulls(rows), "goal", "goal_pull"))
-        steps = tried.groupBy(*search).agg(*totals).withColumn("step", peak)
-        steps = reliable_checkpoint(steps.select(*search, "objective", "step", (gain > LEAST_GAIN * F.abs("objective")).alias("rises")))
-        results.append(steps.where(~F.col("rises")).select(*search, "objective"))
-        plans.append(tried.select(*search, *keys, "sku", "m").join(results[-1], search))
-        rising = steps.where("rises").select(*search, "step")
-        if rising.isEmpty():
-            break
-        moved = {"m": F.col("m") + F.col("step") * way, "pull": F.col("pull") + F.col("step") * pull_way}
-        rows = tried.join(rising, search).withColumns(moved).drop("goal", "goal_pull", "step")
-
-    best = reduce(DataFrame.unionAll, results).groupBy("scenario_id", "block_key").agg(F.max_by("start", F.struct("objective", -F.col("start"))).alias("start"))
-    chosen = reduce(DataFrame.unionAll, plans).join(best, search)
-    return chosen.select("scenario_id", *keys, "block_key", "sku", "m", "objective", F.lit(len(starts)).alias("n_starts"))
+    keys, spark = list(keys), baseline.sparkSession
+    valid = scenario_bounds(scenarios).where(F.col("valid")).orderBy("scenario_id").collect()
+    blocks = sorted(category_blocks(baseline, edges, keys).dropna().collect())
+    fields = [T.StructField("scenario_id", T.StringType()), *(baseline.schema[k] for k in keys), T.StructField("block_key", T.StringType()), baseline.schema["sku"]]
+    schema = T.StructType([*fields, *(T.StructField(c, T.DoubleType()) for c in ("m", "objective")), T.StructField("n_starts", T.IntegerType())])
+    if not valid or not blocks:
+        return spark.createDataFrame([], schema)
+
+    members: dict[tuple, list[tuple]] = {}
+    for *category, block in blocks:
+        members.setdefault((*category[:-1], block), []).append(tuple(category))
+    block_keys = ["\u0001".join(block) for block in members]
+    codes = {category: (block, place % 4) for block, within in enumerate(members.values()) for place, category in enumerate(within)}
+    category_code = {category: code for code, category in enumerate(codes)}
+
+    low, high, band = (np.array([row[c] for row in valid], float) for c in ("L", "U", "d"))
+    starts = start_multipliers(low, high)
+    n_starts = starts.shape[2]
+    searches = price_search.Searches(*(np.repeat(x, n_starts) for x in (low, high, band)))
+    starts = starts.reshape(len(starts), -1)
+
+    skus = baseline.count()
+    n = max(1, min(spark.sparkContext.defaultParallelism, skus // price_search.CHUNK_SKUS), skus * starts.shape[1] // price_search.CHUNK_CELLS)
+    chunk = F.pmod(F.xxhash64(*keys, "sku"), F.lit(n)).cast("int")
+    in_chunk = Window.partitionBy("chunk").orderBy(*keys, "sku")
+    planned = _own_terms(baseline.dropna(subset=[*keys, "sku", "item_category"])).withColumn("chunk", chunk)
+    planned = reliable_checkpoint(planned.select("chunk", (F.row_number().over(in_chunk) - 1).alias("row"), *keys, "item_category", "sku", "alpha", "beta", (F.col("price") * F.col("qty")).alias("worth")))
+    sides = [planned.select(*keys, *(F.col(c).alias(f"{c}_{x}") for c in ("sku", "chunk", "row", "worth"))) for x in "ab"]
+    linked = edges.select(*keys, "sku_a", "sku_b", "cross_elasticity").join(sides[0], [*keys, "sku_a"]).join(sides[1], [*keys, "sku_b"])
+    linked = linked.withColumn("effect", F.col("worth_a") * F.col("cross_elasticity")).where(F.col("effect").isNotNull())
+    links = linked.select("chunk_a", "row_a", "chunk_b", "row_b", "effect", F.col("effect").alias("today"))
+    links = reliable_checkpoint(links.unionAll(linked.select("chunk_b", "row_b", "chunk_a", "row_a", "effect", F.lit(0.0))))
+
+    def sku_entry(row: Row) -> tuple[int, tuple]:
+        category = (*(row[k] for k in keys), row.item_category)
+        block, kind = codes[category]
+        return row.chunk, (row.row, (*category[:-1], block_keys[block], row.sku), category_code[category], block, kind, row.alpha, row.beta)
+
+    together = planned.rdd.map(sku_entry).cogroup(links.rdd.map(lambda x: (x[0], tuple(x[1:]))), n)
+    chunks = together.mapPartitions(lambda groups: [price_search.chunk_of(*(list(side) for side in next(groups, (0, ((), ())))[1]), starts)])
+    found, objective = price_search.search_rounds(chunks, searches, len(codes), len(members))
+    objective = objective.reshape(len(members), len(valid), n_starts)
+    best, names = objective.argmax(axis=2), [row.scenario_id for row in valid]
+
+    def chosen(chunk: price_search.Chunk) -> Iterator[tuple]:
+        for label, block, m in zip(chunk.labels, chunk.block, chunk.m.reshape(len(chunk.m), len(names), n_starts)):
+            for scenario, name in enumerate(names):
+                start = best[block, scenario]
+                yield name, *label, float(m[scenario, start]), float(objective[block, scenario, start]), n_starts
+
+    return spark.createDataFrame(found.flatMap(chosen), schema, verifySchema=False)
 
 
 # ------------------------------------------------------------------ plans

@@ -179,3 +179,24 @@ def test_hold_scenario_keeps_prices(spark):
     base = baseline(spark, [(1, "Raw", 10.0, 100.0, -1.0), (2, "Raw", 5.0, 10.0, 2.0)])
     out = pricing.optimize_prices(base, edges(spark, [(1, 2, 0.5)]), scenarios(spark, [("hold", 0.0, 0.0, 0.05)]))
     assert {r["m"] for r in out.collect()} == {1.0}
+
+
+def test_search_over_many_chunks_needs_few_jobs(spark):
+    rng = np.random.default_rng(2)
+    n = 150
+    p, q, e = rng.uniform(1, 20, n), rng.uniform(1, 500, n), rng.uniform(-4, 1, n)
+    category = rng.choice(["Raw", "RTC", "Other"], n)
+    edge_list = [(int(a), int(b), float(rng.uniform(-0.5, 0.5))) for a, b in {tuple(x) for x in rng.integers(1, n + 1, (400, 2))} if a != b]
+    base = baseline(spark, [(i + 1, str(category[i]), float(p[i]), float(q[i]), float(e[i])) for i in range(n)])
+    context = spark.sparkContext
+    context.setJobGroup("price-search", "price search of the test")
+    rows = pricing.optimize_prices(base, edges(spark, edge_list), scenarios(spark, [("wide", -0.5, 2.0, 0.2), ("cuts", -0.5, 0.0, 0.05)])).collect()
+    jobs = len(context.statusTracker().getJobIdsForGroup("price-search"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    for scenario, width in (("wide", 0.2), ("cuts", 0.05)):
+        found = sorted((r for r in rows if r["scenario_id"] == scenario), key=lambda r: r["sku"])
+        m = np.array([r["m"] for r in found])
+        assert len(m) == n and all(np.ptp(m[category == c]) <= width + 1e-9 for c in set(category))
+        reached = objective(p * q, e, m, edge_list, {i + 1: i for i in range(n)})
+        assert found[0]["objective"] == pytest.approx(reached, rel=1e-9)
+    assert jobs < 100
