@@ -1,10 +1,12 @@
 """Both searches for near copies against a comparison of all pairs."""
 
+import os
 import random
 
 import pytest
 
 from pricelens.llm import lsh_forest, set_links, similar_documents, words
+from pricelens.session import checkpoint_root
 
 
 def edited(chance, original, edits):
@@ -76,3 +78,13 @@ def test_odd_rows_of_near_duplicates(spark):
     found = sorted(map(tuple, lsh_forest.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
     assert found == sorted([(None, 58, 7, False), (7, 58, 7, True), (7, 58, 7, True), (9, 59, 7, False), (None, 3, None, True), (3, 0, 3, True), (4, 0, 4, True)], key=str)
     assert lsh_forest.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_inverted_lists_are_dropped_when_groups_are_known(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{text} end{i}") for i in range(6)], "doc_id long, text string")
+    assert {r.component_id for r in similar_documents.similar_groups(docs).collect()} == {0}
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+    assert not left & {"shingle-prefixes", "inverted-lists", "mixed-lists", "crowds", "pairs"}
