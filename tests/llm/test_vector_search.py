@@ -1,6 +1,9 @@
 """Vector search against a comparison with all vectors."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 
 from pricelens.llm import vector_search
 
@@ -59,3 +62,21 @@ def test_vectors_of_every_length_are_searched(spark):
         expected |= {(query, rank, v) for rank, v in enumerate(best, 1)}
     assert {(r.query_id, r["rank"], r.vec_id) for r in found} == expected
     assert vector_search.nearest(vectors, vector_search.build_index(vectors.limit(0))).count() == 0
+
+
+def test_queries_leave_in_small_batches_and_are_compared_in_groups(spark, monkeypatch):
+    points = np.random.default_rng(8).normal(size=(600, 8))
+    vectors = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())], SCHEMA)
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 20)
+    indexes = vector_search.build_index(vectors)
+    expected = sorted(vector_search.nearest(vectors, indexes).collect())
+
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 7)
+    monkeypatch.setattr(vector_search, "ROUTED_ROWS", 50)
+    monkeypatch.setattr(vector_search, "SHARD_QUERIES", 100)
+    index = indexes[0]
+    known = SimpleNamespace(value=((index.centroids, index.graph, index.different, index.ratio), -(-index.sizes // 7)))
+    asked = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array(points.tolist())], ["vec_id", "embedding"])
+    sent = list(vector_search.route(iter([asked]), known, 5))
+    assert max(map(len, sent)) < 50 + sum(-(-index.sizes // 7)) < sum(map(len, sent))
+    assert sorted(vector_search.nearest(vectors, indexes).collect()) == expected
