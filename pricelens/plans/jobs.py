@@ -76,9 +76,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales table at its grain, written to the shared work folder and read back.
 
-    Logs how many lines had their missing customer category filled.
+    Logs how many lines had their missing customer category filled. The typed
+    lines are stored first, as the cleaning reads them several times.
     """
-    lines = _lines(spark, data_dir)
+    lines = sinks.write_and_read(_lines(spark, data_dir), fresh_work_path(spark, "lines"))
     cleaning.log_null_category_fill(lines)
     sales = cleaning.prepare_sales(lines, tables.sku_overrides(spark, data_dir))
     return sinks.write_and_read(sales, fresh_work_path(spark, "sales"))

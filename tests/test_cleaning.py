@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pricelens.operators import cleaning
+from pricelens.plans import jobs
 from pricelens.sources import extracts
 
 T0 = dt.datetime(2024, 1, 2, 3, 0)
@@ -153,3 +154,15 @@ def test_prepare_sales_has_no_null_keys_on_the_odd_tables(spark, data_root):
     assert audit[("clean", "sku_desc")] == 0
     lines = jobs.ingest_sales_files(spark, f"{data_root}/odd")
     assert lines.count() == lines.select(*extracts.CONTENT_COLUMNS).distinct().count()
+
+
+def test_cleaning_reads_stored_lines_instead_of_parsing_deliveries_again(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    raw_rows(spark, DIRTY + DIRTY[:2]).write.parquet(f"{folder}/txn_lines.parquet")
+    overrides(spark).write.parquet(f"{folder}/sku_overrides.parquet")
+    read, prepare = [], cleaning.prepare_sales
+    monkeypatch.setattr(cleaning, "prepare_sales", lambda lines, *more: read.append(lines) or prepare(lines, *more))
+    sales = jobs.prepare_sales(spark, folder)
+    assert read[0].count() == len(DIRTY)
+    assert read[0].inputFiles() and not any("txn_lines" in path for path in read[0].inputFiles())
+    assert sales.count() == 7
