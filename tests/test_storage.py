@@ -5,6 +5,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import cleaning
@@ -35,6 +36,23 @@ def test_csv_round_trip_keeps_awkward_text(spark):
         assert fh.readline().startswith("txn_date,order_id")
 
 
+def test_round_trip_check_finds_every_difference_in_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, "a"), (1, "a"), (2, None), (None, "")]
+    source = spark.createDataFrame(rows, "id long, text string")
+    sinks.check_round_trip(source.mapInArrow(counted, source.schema), spark.createDataFrame(rows[::-1], source.schema))
+    assert read.value == len(rows)
+    for other in (rows[1:], [*rows, (2, None)], [rows[0], *rows[2:], (2, None)], [*rows[:3], (None, None)], []):
+        with pytest.raises(ValueError):
+            sinks.check_round_trip(source, spark.createDataFrame(other, source.schema))
+
+
 def test_write_table_job_returns_the_cleaned_table(spark, sf0001):
     target = os.path.join(fresh_dir(), "sales")
     back = jobs.write_table(spark, sf0001, target=target)
