@@ -106,7 +106,8 @@ def load_next_files(spark: SparkSession, raw: DataFrame, state_dir: str, max_fil
     last = ledger.agg(F.max("load_id")).first()[0]
     load_id = 0 if last is None else int(last) + 1
     chosen = spark.createDataFrame([(r["source_file"], r["loaded_at"]) for r in batch_files], "source_file string, loaded_at timestamp")
-    batch_raw = raw.join(chosen.select("source_file"), "source_file", "left_semi").select(*raw.columns)
+    # Without the hint the planner does not know that the list is small, and shuffles every delivered line.
+    batch_raw = raw.join(F.broadcast(chosen.select("source_file")), "source_file", "left_semi").select(*raw.columns)
 
     rejected = extracts.quarantine(batch_raw)
     rejected.write.mode("overwrite").parquet(f"{state_dir}/quarantine/load_id={load_id}")

@@ -79,6 +79,13 @@ def test_incremental_loads_equal_one_batch_ingest(spark, sf0001):
     assert rejected.count() == extracts.quarantine(raw).count()
 
 
+def test_a_load_picks_its_files_without_shuffling_all_lines(spark, sf0001, monkeypatch):
+    picked, quarantine = [], extracts.quarantine
+    monkeypatch.setattr(extracts, "quarantine", lambda raw: picked.append(raw) or quarantine(raw))
+    incremental.load_next_files(spark, tables.txn_lines(spark, sf0001), fresh_dir(), max_files=5)
+    assert "Exchange hashpartitioning" not in picked[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_upsert_equals_full_rebuild(spark, sf0001):
     raw = tables.txn_lines(spark, sf0001)
     overrides = tables.sku_overrides(spark, sf0001)
