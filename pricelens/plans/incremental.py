@@ -185,15 +185,9 @@ def merge_into_sales(spark: SparkSession, state_dir: str, overrides: DataFrame,
     repeated merge is harmless.
     """
     lines = committed_lines(spark, state_dir)
-    months = (
-        lines.where(F.col("load_id") == load_id)
-        .select(F.year("txn_date").alias("year"), F.month("txn_date").alias("month"))
-        .distinct()
-    )
-    month_lines = lines.withColumn("year", F.year("txn_date")).withColumn("month", F.month("txn_date")).join(
-        months, ["year", "month"], "left_semi"
-    )
-    rows = _uncoded_sales(_lines_without_partitions(month_lines).drop("year", "month"), overrides)
+    # Lines are stored by month, so only the folders of these months are read.
+    months = [r[0] for r in lines.where(F.col("load_id") == load_id).select("txn_month").distinct().collect()]
+    rows = _uncoded_sales(_lines_without_partitions(lines.where(F.col("txn_month").isin(months))), overrides)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
